@@ -1,0 +1,12 @@
+"""Feature tables against their DuckDB statements and hand-sized fixtures."""
+
+from __future__ import annotations
+
+from earlyalert import jobs
+from earlyalert.plans import reference_sql
+from tests.compare import assert_same, duckdb_over
+
+
+def test_behaviour_features_matches_sql(spark, sf001):
+    df = jobs.behaviour_features(spark, sf001)
+    assert_same(df, duckdb_over(sf001), reference_sql("behaviour_features"))
