@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earlyalert.plans import engagement as eng
 from earlyalert.plans import features as feat
+from earlyalert.plans import quality as qual
 from earlyalert.sources.tables import CourseTables
 
 
@@ -50,3 +52,104 @@ def interaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolment x submission x early-click fan-out of module AAA."""
     t = _t(spark, data_dir)
     return feat.interaction_rows(t.student_info, t.student_assessment, t.student_vle)
+
+
+# --- engagement, enrolment and outcome tables -------------------------------------
+
+
+def cohort_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct FFF 2013J students and their number of other enrolments."""
+    return eng.cohort_students(_t(spark, data_dir).student_info)
+
+
+def early_click_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early FFF 2013J click rows with activity types."""
+    t = _t(spark, data_dir)
+    return eng.early_click_activity(t.student_vle, t.vle)
+
+
+def early_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early click totals, active days and density per enrolment."""
+    return eng.early_engagement(_t(spark, data_dir).student_vle)
+
+
+def activity_click_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form early clicks per FFF 2013J student and activity type, zeros included."""
+    t = _t(spark, data_dir)
+    return eng.activity_click_pivot(t.student_vle, t.vle)
+
+
+def early_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early score statistics per FFF 2013J student over all courses."""
+    t = _t(spark, data_dir)
+    return eng.early_score_stats(t.student_info, t.student_assessment)
+
+
+def assessment_type_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and attempts per student and type for FFF 2013J assessments due by day 28."""
+    t = _t(spark, data_dir)
+    return eng.assessment_type_scores(t.student_assessment, t.assessments)
+
+
+def registration_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolment length and withdrawal flag per registration row."""
+    return eng.registration_features(_t(spark, data_dir).student_registration)
+
+
+def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both outcome labels per enrolment."""
+    return eng.outcome_labels(_t(spark, data_dir).student_info)
+
+
+def cohort_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolments, share and mean early clicks per presentation and result."""
+    t = _t(spark, data_dir)
+    return eng.cohort_outcome_summary(t.student_info, t.student_vle)
+
+
+def top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most-clicked early sites per presentation."""
+    t = _t(spark, data_dir)
+    return eng.top_sites(t.student_vle, t.vle)
+
+
+def enrolment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One keyed row per enrolment with registration features."""
+    t = _t(spark, data_dir)
+    return eng.enrolment_table(t.student_info, t.student_registration)
+
+
+def approx_click_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of early clicks per enrolment, per presentation."""
+    return eng.approx_click_quantiles(_t(spark, data_dir).student_vle)
+
+
+def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active students per presentation and week."""
+    return eng.approx_distinct_students(_t(spark, data_dir).student_vle)
+
+
+# --- data checks ------------------------------------------------------------------
+
+
+def orphan_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rows on sites missing from the catalogue, per presentation."""
+    t = _t(spark, data_dir)
+    return qual.orphan_clicks(t.student_vle, t.vle)
+
+
+def repeated_click_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats among click rows, per presentation."""
+    return qual.repeated_click_rows(_t(spark, data_dir).student_vle)
+
+
+def enrolment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolment keys missing from one table or with conflicting outcome and withdrawal."""
+    t = _t(spark, data_dir)
+    return qual.enrolment_mismatch(t.student_info, t.student_registration)
+
+
+def submission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-assessment submission counts and score summary."""
+    t = _t(spark, data_dir)
+    return qual.submission_summary(t.student_assessment, t.assessments)

@@ -1,0 +1,27 @@
+"""Every job that ships a DuckDB statement returns the same rows as that statement."""
+
+from __future__ import annotations
+
+import pytest
+
+from earlyalert import jobs
+from earlyalert.plans import reference_sql, reference_sql_names
+from tests.compare import assert_same, duckdb_over
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_reference_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same(df, duckdb_over(sf001), reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["behaviour_features", "enrolment_mismatch", "orphan_clicks",
+                                  "repeated_click_rows", "enrolment_table", "top_sites",
+                                  "activity_click_pivot", "cohort_outcome_summary"])
+def test_job_matches_reference_sql_on_irregular_rows(spark, name):
+    from tests.conftest import data_root
+    import os
+
+    odd = os.path.join(data_root(), "odd")
+    df = getattr(jobs, name)(spark, odd)
+    assert_same(df, duckdb_over(odd), reference_sql(name))
