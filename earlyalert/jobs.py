@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earlyalert.plans import engagement as eng
 from earlyalert.plans import features as feat
 from earlyalert.plans import quality as qual
+from earlyalert.plans import scores as sc
 from earlyalert.sources.tables import CourseTables
 
 
@@ -153,3 +154,66 @@ def submission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-assessment submission counts and score summary."""
     t = _t(spark, data_dir)
     return qual.submission_summary(t.student_assessment, t.assessments)
+
+
+# --- exported risk scores ---------------------------------------------------------
+
+
+def _scores(spark: SparkSession, data_dir: str):
+    t = _t(spark, data_dir)
+    return t.risk_scores, t.student_info
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion cells of exported scores at 0.65 per model and scoring day."""
+    return sc.confusion_matrix(*_scores(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report of exported scores at 0.65 per model and scoring day."""
+    return sc.classification_report(*_scores(spark, data_dir))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve points of exported scores per model and scoring day."""
+    return sc.roc_curve(*_scores(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC-AUC of exported scores per model and scoring day."""
+    return sc.roc_auc(*_scores(spark, data_dir))
+
+
+def roc_auc_by_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC-AUC per model, presentation and scoring day."""
+    return sc.roc_auc_by_presentation(*_scores(spark, data_dir))
+
+
+def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Youden-optimal threshold per model and scoring day."""
+    return sc.youden_threshold(*_scores(spark, data_dir))
+
+
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram ROC-AUC per model and scoring day."""
+    return sc.approx_roc_auc(*_scores(spark, data_dir))
+
+
+def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-entropy of exported scores per model and scoring day."""
+    return sc.log_loss(*_scores(spark, data_dir))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, fail recall and ROC-AUC per exported model and scoring day."""
+    return sc.model_comparison(*_scores(spark, data_dir))
+
+
+def latest_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current exported score per model and enrolment."""
+    return sc.latest_scores(_t(spark, data_dir).risk_scores)
+
+
+def at_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolments whose latest day-28 forest_v1 score is at least 0.65."""
+    return sc.at_risk_list(*_scores(spark, data_dir))
