@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlyalert.plans import engagement as eng
 from earlyalert.plans import features as feat
+from earlyalert.plans import preparation as prep
 from earlyalert.plans import quality as qual
 from earlyalert.plans import scores as sc
 from earlyalert.sources.tables import CourseTables
@@ -217,3 +218,79 @@ def latest_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def at_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments whose latest day-28 forest_v1 score is at least 0.65."""
     return sc.at_risk_list(*_scores(spark, data_dir))
+
+
+# --- samples, splits and encodings ------------------------------------------------
+
+
+def sample_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded exact 10% sample of module AAA's enrolments."""
+    t = _t(spark, data_dir)
+    return prep.sample_enrolments(t.student_info).select(
+        "code_module", "code_presentation", "id_student", "final_result"
+    )
+
+
+def sampled_interaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interaction fan-out of the seeded 10% sample of module AAA's enrolments."""
+    t = _t(spark, data_dir)
+    return prep.sampled_interaction_rows(t.student_info, t.student_assessment, t.student_vle)
+
+
+def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded row-level 80/20 split of module AAA's interaction rows."""
+    t = _t(spark, data_dir)
+    return prep.interaction_random_split(t.student_info, t.student_assessment, t.student_vle)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded stratified 80/20 split of the behaviour feature rows."""
+    t = _t(spark, data_dir)
+    return prep.behaviour_split(
+        t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment
+    ).select("row_id", "label", "split")
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled interaction features z-scored with training-row statistics."""
+    t = _t(spark, data_dir)
+    return prep.standard_scale(prep.sampled_split(t.student_info, t.student_assessment, t.student_vle))
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form one-hot indicators of the profile categoricals (training vocabulary)."""
+    t = _t(spark, data_dir)
+    return prep.one_hot_long(_profile_split(t))
+
+
+def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-first dummies of module AAA's interaction categoricals with row counts."""
+    t = _t(spark, data_dir)
+    return prep.dummy_encode(feat.interaction_rows(t.student_info, t.student_assessment, t.student_vle))
+
+
+def encoded_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the assembled profile feature vector's slots."""
+    return prep.encoded_feature_names(_profile_split(_t(spark, data_dir)))
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, feature count and positive share of the behaviour table, overall and per split."""
+    t = _t(spark, data_dir)
+    return prep.dataset_summary(
+        prep.behaviour_split(
+            t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment
+        )
+    )
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts and weighting schemes over the behaviour table's fail labels."""
+    return prep.class_weights(behaviour_features(spark, data_dir).select("label"))
+
+
+def _profile_split(t: CourseTables) -> DataFrame:
+    return prep.profile_split(
+        t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment,
+        t.assessments,
+    )

@@ -140,8 +140,13 @@ def _behaviour_for_students(
     key_cols: list[str],
     cutoff: int,
     drop_types: Sequence[str],
+    with_row_id: bool = False,
 ) -> DataFrame:
-    """Behaviour features for ``students`` (key_cols + id_student + label)."""
+    """Behaviour features for ``students`` (key_cols + id_student + label).
+
+    With ``with_row_id`` a stable ``row_id`` column identifies each output
+    row by its student and registration row (module, presentation).
+    """
     sites = _checked_sites(vle)
     ids = students.select("id_student").distinct()
     clicks = semi_join(_early_clicks(student_vle, cutoff), ids, "id_student")
@@ -154,6 +159,8 @@ def _behaviour_for_students(
         "id_student",
         "date_registration",
         registration_days().alias("registration_days"),
+        F.col("code_module").alias("_reg_module"),
+        F.col("code_presentation").alias("_reg_presentation"),
     )
     joined = (
         students.join(reg, "id_student", "left")
@@ -161,7 +168,13 @@ def _behaviour_for_students(
         .join(score_feats, "id_student", "left")
     )
     long_cols = ["total_clicks_4w", "active_days_4w", "quiz_count_4w", *type_cols]
+    row_id = [
+        F.xxhash64(*[F.col(c) for c in key_cols], "id_student", "_reg_module", "_reg_presentation").alias(
+            "row_id"
+        )
+    ] if with_row_id else []
     out = joined.select(
+        *row_id,
         *key_cols,
         "id_student",
         *[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")).alias(c) for c in long_cols[:2]],
@@ -187,6 +200,7 @@ def behaviour_features(
     presentation: str = "2013J",
     cutoff: int = EARLY_CUTOFF_DAY,
     drop_types: Sequence[str] = LOW_IMPORTANCE_TYPES,
+    with_row_id: bool = False,
 ) -> DataFrame:
     """First-four-week behaviour features and fail label of one presentation's students.
 
@@ -199,7 +213,8 @@ def behaviour_features(
         "id_student", label_fail().alias("label")
     )
     return _behaviour_for_students(
-        cohort, student_registration, student_vle, vle, student_assessment, [], cutoff, drop_types
+        cohort, student_registration, student_vle, vle, student_assessment, [], cutoff, drop_types,
+        with_row_id,
     )
 
 
