@@ -15,6 +15,7 @@ from earlyalert.plans import features as feat
 from earlyalert.plans import preparation as prep
 from earlyalert.plans import quality as qual
 from earlyalert.plans import scores as sc
+from earlyalert.plans import workflows as wf
 from earlyalert.sources.tables import CourseTables
 
 
@@ -22,6 +23,22 @@ def _t(spark: SparkSession, data_dir: str) -> CourseTables:
     return CourseTables(spark, data_dir)
 
 
+_FITTED: dict[tuple[str, str, str], object] = {}
+
+
+def _fitted(spark: SparkSession, data_dir: str, name: str, fit):
+    """Fit a workflow once per Spark application and data folder.
+
+    Several jobs report on the same fitted model (predictions, importances,
+    losses); fitting is the expensive, iterative part, so its result is kept
+    for the life of the application.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, name)
+    if key not in _FITTED:
+        _FITTED[key] = fit(_t(spark, data_dir))
+    return _FITTED[key]
+
+
 # --- feature tables ---------------------------------------------------------------
 
 
@@ -294,3 +311,48 @@ def _profile_split(t: CourseTables) -> DataFrame:
         t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment,
         t.assessments,
     )
+
+
+# --- model workflows --------------------------------------------------------------
+
+
+def forest_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out predictions of the balanced forest on behaviour features."""
+    return _fitted(spark, data_dir, "forest_workflow", wf.forest_workflow).predictions
+
+
+def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked impurity importances of the balanced forest."""
+    return _fitted(spark, data_dir, "forest_workflow", wf.forest_workflow).tables["importances"]
+
+
+def boosting_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out predictions of the boosted trees on behaviour features."""
+    return _fitted(spark, data_dir, "boosting_workflow", wf.boosting_workflow).predictions
+
+
+def boosting_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked gain importances of the boosted trees."""
+    return _fitted(spark, data_dir, "boosting_workflow", wf.boosting_workflow).tables["importances"]
+
+
+def logistic_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out predictions of balanced logistic regression on profile features."""
+    return _fitted(spark, data_dir, "logistic_workflow", wf.logistic_workflow).predictions
+
+
+def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of balanced L2 logistic regression on scaled behaviour features."""
+    return _fitted(spark, data_dir, "logistic_coefficients", wf.logistic_coefficients)
+
+
+def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten largest behaviour coefficients by absolute value."""
+    return wf.top_coefficients(
+        _fitted(spark, data_dir, "logistic_coefficients", wf.logistic_coefficients)
+    )
+
+
+def early_warning_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of FFF 2014J students from a model trained on FFF 2013J."""
+    return wf.early_warning_scoring(_t(spark, data_dir))
