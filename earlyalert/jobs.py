@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlyalert.plans import engagement as eng
 from earlyalert.plans import features as feat
+from earlyalert.plans import interactions as inter
 from earlyalert.plans import preparation as prep
 from earlyalert.plans import quality as qual
 from earlyalert.plans import scores as sc
@@ -356,3 +357,21 @@ def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_warning_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of FFF 2014J students from a model trained on FFF 2013J."""
     return wf.early_warning_scoring(_t(spark, data_dir))
+
+
+# --- interaction rows: neighbours, oversampling, density clusters ------------------
+
+
+def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five nearest failing rows of each distinct failing interaction point (module AAA)."""
+    return inter.minority_neighbours(_t(spark, data_dir))
+
+
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Module AAA interaction rows with SMOTE rows balancing the fail class."""
+    return inter.smote_oversample(_t(spark, data_dir))
+
+
+def smote_forest_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out predictions of the SMOTE + cost-weighted forest at the Youden threshold."""
+    return _fitted(spark, data_dir, "smote_forest_workflow", inter.smote_forest_workflow).predictions

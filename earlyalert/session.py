@@ -44,3 +44,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder, for job outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def allow_wide_projections(spark: SparkSession) -> None:
+    """Switch off Catalyst's constraint propagation for this session.
+
+    Constraint inference grows exponentially with the number of derived
+    columns in one projection (dummy-coded and interpolated feature sets reach
+    that size).  It only adds inferred not-null filters, so results do not
+    change; jobs that build wide encoded feature tables call this first.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
