@@ -375,3 +375,18 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_forest_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions of the SMOTE + cost-weighted forest at the Youden threshold."""
     return _fitted(spark, data_dir, "smote_forest_workflow", inter.smote_forest_workflow).predictions
+
+
+def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusters of module AAA's distinct z-scored interaction points."""
+    return _fitted(spark, data_dir, "dbscan_clusters", inter.dbscan_clusters)
+
+
+def dbscan_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, share, largest flag and predicted label of each density cluster."""
+    return inter.dbscan_cluster_summary(dbscan_clusters(spark, data_dir))
+
+
+def dbscan_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density-cluster predictions for the test rows of the sampled interaction table."""
+    return _fitted(spark, data_dir, "dbscan_workflow", inter.dbscan_workflow).predictions
