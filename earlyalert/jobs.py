@@ -390,3 +390,31 @@ def dbscan_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dbscan_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density-cluster predictions for the test rows of the sampled interaction table."""
     return _fitted(spark, data_dir, "dbscan_workflow", inter.dbscan_workflow).predictions
+
+
+# --- network ------------------------------------------------------------------------
+
+
+def _mlp(spark: SparkSession, data_dir: str):
+    def fit(t: CourseTables):
+        from pyspark.ml import PipelineModel
+
+        logistic = _fitted(spark, data_dir, "logistic_workflow", wf.logistic_workflow)
+        return wf.mlp_workflow(t, preprocessing=PipelineModel(stages=logistic.model.stages[:-1]))
+
+    return _fitted(spark, data_dir, "mlp_workflow", fit)
+
+
+def mlp_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out predictions of the profile network (same split and encoder as logistic)."""
+    return _mlp(spark, data_dir).predictions
+
+
+def mlp_epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean training cross-entropy per epoch of the profile network."""
+    return _mlp(spark, data_dir).tables["epoch_loss"]
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten raw profile columns by mean fall in hold-out ROC-AUC when shuffled."""
+    return _mlp(spark, data_dir).tables["permutation_importance"]

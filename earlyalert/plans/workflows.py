@@ -126,10 +126,7 @@ def fit_logistic(train: DataFrame, numeric: list[str], categorical: list[str], c
 
 def logistic_workflow(t: CourseTables, c: float = 1.0, seed: int = prep.SEED) -> WorkflowResult:
     """Balanced logistic regression on the profile features (stratified 70/30)."""
-    rows = prep.profile_split(
-        t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment,
-        t.assessments, seed=seed,
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _profile_rows(t, seed)
     numeric, categorical = _profile_columns(rows)
     model = fit_logistic(rows.where(F.col("split") == "train"), numeric, categorical, c)
     scored = ML.probability_of_one(model.transform(rows.where(F.col("split") == "test")))
@@ -225,3 +222,132 @@ def early_warning_scoring(
             .parquet(scores_path)
         )
     return out
+
+
+def _profile_rows(t: CourseTables, seed: int = prep.SEED) -> DataFrame:
+    return prep.profile_split(
+        t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment,
+        t.assessments, seed=seed,
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _encode(preprocessing, df: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+
+    return preprocessing.transform(df).withColumn("features", vector_to_array(F.col(ML.FEATURES)))
+
+
+def mlp_workflow(
+    t: CourseTables,
+    preprocessing=None,
+    hidden: tuple[int, ...] = (128, 64),
+    epochs: int = 30,
+    batch: int = 64,
+    lr: float = 1e-3,
+    dropout: float = 0.2,
+    repeats: int = 10,
+    seed: int = prep.SEED,
+) -> WorkflowResult:
+    """Two-hidden-layer network on the profile features, same split and preprocessing as logistic.
+
+    ``preprocessing`` is the fitted preprocessing of the logistic workflow
+    (all of its stages but the classifier); when omitted it is fitted here on
+    the same training rows, which gives the same encoder.
+    """
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from earlyalert.operators.mlp import fit_network
+
+    rows = _profile_rows(t, seed)
+    numeric, categorical = _profile_columns(rows)
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    if preprocessing is None:
+        preprocessing = Pipeline(stages=ML.preprocessing_stages(numeric, categorical)).fit(train)
+    elif not isinstance(preprocessing, PipelineModel):
+        raise TypeError("preprocessing must be a fitted PipelineModel")
+    net = fit_network(
+        _encode(preprocessing, train).select("id_student", "features", "label"),
+        hidden, epochs, batch, lr, dropout, seed, key_col="id_student",
+    )
+    scored = net.score(_encode(preprocessing, test).select("id_student", "features", "label"))
+    pred = scored.select(
+        "id_student", F.col("label").cast("int").alias("label"), "p", argmax_binary("p").alias("prediction")
+    )
+    spark = rows.sparkSession
+    losses = spark.createDataFrame(
+        [(i + 1, float(v)) for i, v in enumerate(net.losses)], "epoch int, loss double"
+    )
+    importance = permutation_importance(
+        test, numeric + categorical, lambda df: net.score(_encode(preprocessing, df)), repeats, seed
+    )
+    return WorkflowResult(
+        pred,
+        _report(pred),
+        {"epoch_loss": losses, "roc_auc": M.roc_auc(pred), "permutation_importance": importance},
+        net,
+    )
+
+
+def permutation_importance(
+    test: DataFrame,
+    raw_columns: list[str],
+    score,
+    repeats: int = 10,
+    seed: int = prep.SEED,
+    key: str = "id_student",
+    top: int = 10,
+    metric=None,
+) -> DataFrame:
+    """Mean fall in a metric (default ROC-AUC) when one raw column is shuffled among the test rows.
+
+    For every (column, repeat) the column is permuted by pairing rows on two
+    independent exact hash ranks; all variants are stacked into one
+    DataFrame, scored in one pass by ``score`` (a function adding ``p``) and
+    evaluated with one grouped metric.  ``metric`` is a function
+    ``(scored_rows, group_cols) -> DataFrame`` with a ``value`` column; the
+    default is the exact ROC-AUC.  Returns the ``top`` columns ranked by mean
+    importance (ties by column name).
+    """
+    from earlyalert.functions.random import uniform01
+    from earlyalert.operators.ranking import exact_rank
+
+    metric = metric or (lambda df, g: M.roc_auc(df, g).withColumnRenamed("auc", "value"))
+    base = exact_rank(
+        test.withColumn("_u", uniform01(seed, key)), "_u", tie_cols=[key], rank_col="_base", size_col=None
+    ).drop("_u")
+    donors = base.select(F.col("_base").alias("_perm"), F.struct(*raw_columns).alias("_donor"))
+    variants = F.array(
+        *[
+            F.struct(F.lit(c).alias("feature"), F.lit(r).alias("repeat"))
+            for c in raw_columns
+            for r in range(repeats)
+        ]
+    )
+    stacked = base.select("*", F.explode(variants).alias("_v")).select("*", "_v.feature", "_v.repeat").drop("_v")
+    stacked = exact_rank(
+        stacked.withColumn("_u", uniform01(seed, "feature", "repeat", key)),
+        "_u",
+        partition_cols=["feature", "repeat"],
+        tie_cols=[key],
+        rank_col="_perm",
+        size_col=None,
+    ).drop("_u")
+    swapped = stacked.join(donors, "_perm", "inner")
+    permuted = swapped.withColumns(
+        {c: F.when(F.col("feature") == F.lit(c), F.col(f"_donor.{c}")).otherwise(F.col(c)) for c in raw_columns}
+    ).drop("_donor", "_perm", "_base")
+    baseline = metric(score(test).withColumn("_all", F.lit(0)), ["_all"]).collect()[0]["value"]
+    scores = metric(score(permuted), ["feature", "repeat"])
+    mean_drop = scores.groupBy("feature").agg(
+        F.avg(F.lit(baseline) - F.col("value")).alias("importance"),
+        F.stddev_pop(F.lit(baseline) - F.col("value")).alias("importance_std"),
+    )
+    from pyspark.sql import Window
+
+    w = Window.orderBy(F.desc("importance"), F.asc("feature"))
+    return (
+        mean_drop.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= top)
+        .select("rank", "feature", "importance", "importance_std")
+    )
