@@ -8,6 +8,8 @@ functions directly to change cohort, cutoff or model settings.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earlyalert.plans import engagement as eng
@@ -17,7 +19,9 @@ from earlyalert.plans import preparation as prep
 from earlyalert.plans import quality as qual
 from earlyalert.plans import scores as sc
 from earlyalert.plans import workflows as wf
+from earlyalert.plans.features import ENROLMENT_KEY
 from earlyalert.sources.tables import CourseTables
+from earlyalert.streaming import clicks as st
 
 
 def _t(spark: SparkSession, data_dir: str) -> CourseTables:
@@ -418,3 +422,30 @@ def mlp_epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten raw profile columns by mean fall in hold-out ROC-AUC when shuffled."""
     return _mlp(spark, data_dir).tables["permutation_importance"]
+
+
+# --- streaming ----------------------------------------------------------------------
+
+
+def click_stream_early_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the click log through the early-activity state and returns the keyed result."""
+    from earlyalert.session import scratch_path
+
+    out = scratch_path(spark, "early-activity")
+    query = st.early_activity_stream(
+        spark, os.path.join(data_dir, "student_vle.parquet"), f"{out}/checkpoint", f"{out}/table"
+    )
+    st.run_to_completion(query)
+    return st.read_keyed(spark, f"{out}/table", ENROLMENT_KEY)
+
+
+def daily_engagement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the click log into per-day engagement partials and returns the final table."""
+    from earlyalert.session import scratch_path
+
+    out = scratch_path(spark, "daily-engagement")
+    query = st.daily_engagement_stream(
+        spark, os.path.join(data_dir, "student_vle.parquet"), f"{out}/checkpoint", f"{out}/table"
+    )
+    st.run_to_completion(query)
+    return st.read_daily_engagement(spark, f"{out}/table")
