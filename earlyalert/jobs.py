@@ -20,6 +20,7 @@ from earlyalert.plans import quality as qual
 from earlyalert.plans import scores as sc
 from earlyalert.plans import workflows as wf
 from earlyalert.plans.features import ENROLMENT_KEY
+from earlyalert.sources import ingest
 from earlyalert.sources.tables import CourseTables
 from earlyalert.streaming import clicks as st
 
@@ -449,3 +450,11 @@ def daily_engagement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     st.run_to_completion(query)
     return st.read_daily_engagement(spark, f"{out}/table")
+
+
+# --- ingest -------------------------------------------------------------------------
+
+
+def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts read, kept and rejected per course extract (no output written)."""
+    return ingest.raw_ingest(spark, data_dir)
