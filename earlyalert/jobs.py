@@ -458,3 +458,19 @@ def daily_engagement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts read, kept and rejected per course extract (no output written)."""
     return ingest.raw_ingest(spark, data_dir)
+
+
+def streaming_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams FFF 2014J click rows and rescores touched students with the FFF 2013J model."""
+    from earlyalert.session import scratch_path
+    from earlyalert.streaming import scoring
+
+    t = _t(spark, data_dir)
+    model, numeric, categorical = _fitted(spark, data_dir, "early_warning_model", wf.fit_early_warning)
+    out = scratch_path(spark, "risk-scoring")
+    query = scoring.risk_scoring_stream(
+        spark, t, os.path.join(data_dir, "student_vle.parquet"), f"{out}/checkpoint", f"{out}/table",
+        model, numeric, categorical,
+    )
+    st.run_to_completion(query)
+    return scoring.current_scores(spark, f"{out}/table")

@@ -176,6 +176,33 @@ def top_coefficients(coefficients: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def align_profile(profile: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
+    """Shape a profile table like the training one: unknown columns dropped, missing ones 0."""
+    return profile.select(
+        "id_student",
+        "label",
+        *[F.col(n) if n in profile.columns else F.lit(0).alias(n) for n in numeric],
+        *categorical,
+    )
+
+
+def fit_early_warning(
+    t: CourseTables, module: str = "FFF", presentation: str = "2013J", c: float = 1.0
+):
+    """Fit the early-warning pipeline on every profile row of a finished presentation.
+
+    Returns (pipeline model, numeric columns, categorical columns).
+    """
+    from earlyalert.plans import features as feat
+
+    train = feat.profile_features(
+        t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment,
+        t.assessments, module, presentation,
+    )
+    numeric, categorical = _profile_columns(train)
+    return fit_logistic(train, numeric, categorical, c), numeric, categorical
+
+
 def early_warning_scoring(
     t: CourseTables,
     module: str = "FFF",
@@ -202,12 +229,7 @@ def early_warning_scoring(
     if model_path:
         model.write().overwrite().save(model_path)
     later = feat.profile_features(*args, module, score_presentation)
-    aligned = later.select(
-        "id_student",
-        "label",
-        *[F.col(n) if n in later.columns else F.lit(0).alias(n) for n in numeric],
-        *categorical,
-    )
+    aligned = align_profile(later, numeric, categorical)
     scored = ML.probability_of_one(model.transform(aligned))
     out = scored.select(
         "id_student", "p", argmax_binary("p").alias("prediction"), F.col("label").cast("int").alias("label")

@@ -78,3 +78,19 @@ def test_click_stream_job_matches_engagement(spark, sf0001):
     a = {(r.code_module, r.code_presentation, r.id_student): (r.total_clicks_4w, r.active_days_4w) for r in got.collect()}
     b = {(r.code_module, r.code_presentation, r.id_student): (r.total_clicks_4w, r.active_days_4w) for r in exp.collect()}
     assert a == b
+
+
+def test_streaming_scores_match_batch_scoring(spark, sf001):
+    got = {r.id_student: r.p for r in jobs.streaming_risk_scoring(spark, sf001).collect()}
+    batch = {r.id_student: r.p for r in jobs.early_warning_scoring(spark, sf001).collect()}
+    clicked = {
+        r.id_student
+        for r in CourseTables(spark, sf001)
+        .student_vle.where("code_module='FFF' AND code_presentation='2014J' AND date <= 28")
+        .select("id_student")
+        .distinct()
+        .collect()
+    }
+    assert set(got) == clicked
+    for sid, p in got.items():
+        assert abs(p - batch[sid]) < 1e-6
