@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlyalert.operators.joins import broadcast_if_small
 from earlyalert.operators.ranking import exact_rank, running_sums
 
 
@@ -134,7 +133,7 @@ def _with_cumulative(scores: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """
     cum = running_sums(scores, group_cols, "p", ["pos", "neg"], _unit(F.col("p")))
     totals = scores.groupBy(*group_cols).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
-    return cum.join(broadcast_if_small(totals), list(group_cols), "inner")
+    return cum.join(totals, list(group_cols), "inner")
 
 
 def _grouped(fn):

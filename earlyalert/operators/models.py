@@ -74,6 +74,17 @@ def stable_partitioning(df: DataFrame, key: str = "row_id") -> DataFrame:
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
+def sized_partitions(df: DataFrame) -> DataFrame:
+    """Repartition training rows to one partition per ``ROWS_PER_TRAINING_PARTITION`` rows.
+
+    For fits whose result does not depend on row placement (convex
+    objectives), so no key is needed.
+    """
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = df.count()
+    return df.repartition(max(1, min(cap, -(-rows // ROWS_PER_TRAINING_PARTITION))))
+
+
 def probability_of_one(scored: DataFrame, prob_col: str = "probability") -> DataFrame:
     """Add ``p`` = probability of class 1 from an MLlib probability vector."""
     return scored.withColumn("p", vector_to_array(F.col(prob_col))[1])

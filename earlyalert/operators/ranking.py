@@ -15,11 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earlyalert.operators.joins import broadcast_if_small
-
 DEFAULT_BUCKETS = 1 << 14
 
 
+def _join_offsets(d: DataFrame, offsets: DataFrame, keys: list[str], grouped: bool) -> DataFrame:
+    """Attach bucket offsets.
+
+    Without partition columns the offsets table has at most ``n_buckets``
+    rows, a bound known before running, so it is broadcast.  With partition
+    columns its size grows with the number of groups; the join is left to
+    adaptive execution, which broadcasts it only if its measured size is small.
+    """
+    return d.join(offsets if grouped else F.broadcast(offsets), on=keys, how="inner")
+
+
 def _bucket_of_unit(col: Column, n_buckets: int) -> Column:
     """Bucket of a value in [0, 1]; 1.0 falls into the last bucket."""
     return F.least(F.greatest(F.floor(col * n_buckets), F.lit(0)), F.lit(n_buckets - 1)).cast(
@@ -55,7 +64,7 @@ def exact_rank(
         ).alias("_off"),
         F.sum("_bn").over(wp).alias("_gsize"),
     )
-    joined = d.join(broadcast_if_small(offsets), on=[*pcols, "_bkt"], how="inner")
+    joined = _join_offsets(d, offsets, [*pcols, "_bkt"], bool(pcols))
     w = Window.partitionBy(*pcols, "_bkt").orderBy(F.col(u_col), *[F.col(c) for c in tie_cols])
     out = joined.withColumn(rank_col, (F.col("_off") + F.row_number().over(w) - 1).cast("long"))
     if size_col:
@@ -88,7 +97,7 @@ def running_sums(
         "_bkt",
         *[F.coalesce(F.sum(f"_t_{v}").over(wo), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
     )
-    joined = d.join(broadcast_if_small(offsets), on=[*pcols, "_bkt"], how="inner")
+    joined = _join_offsets(d, offsets, [*pcols, "_bkt"], bool(pcols))
     w = (
         Window.partitionBy(*pcols, "_bkt")
         .orderBy(F.col(order_col))

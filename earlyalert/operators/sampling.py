@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlyalert.functions.random import hash_id, uniform01
-from earlyalert.operators.joins import broadcast_if_small
 from earlyalert.operators.ranking import exact_rank
 
 # Largest number of copies expanded by one task when re-expanding a multiset.
@@ -127,7 +126,8 @@ def stratified_split(
     quotas = stratified_quotas(df, test_fraction, label_col).select(label_col, "quota")
     u = df.withColumn("_u", uniform01(seed, *id_cols))
     ranked = exact_rank(u, "_u", partition_cols=[label_col], tie_cols=list(id_cols), size_col=None)
-    joined = ranked.join(broadcast_if_small(quotas), label_col, "inner")
+    # one row per class: labels are 0/1 class codes, so the quota table is tiny by construction
+    joined = ranked.join(F.broadcast(quotas), label_col, "inner")
     return joined.withColumn(
         split_col, F.when(F.col("_rank") < F.col("quota"), F.lit("test")).otherwise(F.lit("train"))
     ).drop("_u", "_rank", "quota")

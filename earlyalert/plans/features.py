@@ -148,14 +148,14 @@ def _behaviour_for_students(
     row by its student and registration row (module, presentation).
     """
     sites = _checked_sites(vle)
-    ids = students.select("id_student").distinct()
-    clicks = semi_join(_early_clicks(student_vle, cutoff), ids, "id_student")
+    ids = broadcast_if_small(students.select("id_student").distinct())
+    clicks = _early_clicks(student_vle, cutoff).join(ids, "id_student", "left_semi")
     daily = _daily_typed_clicks(clicks, sites).persist(StorageLevel.MEMORY_AND_DISK)
     types = [t for t in ordered(_observed_types(daily), ACTIVITY_TYPE_ORDER) if t not in drop_types]
     type_cols = [f"resource_clicks_{t}_4w" for t in types]
     click_feats = _click_features(daily, types, "resource_clicks_{}_4w")
-    score_feats = _score_features(semi_join(student_assessment, ids, "id_student"), cutoff)
-    reg = semi_join(student_registration, ids, "id_student").select(
+    score_feats = _score_features(student_assessment.join(ids, "id_student", "left_semi"), cutoff)
+    reg = student_registration.join(ids, "id_student", "left_semi").select(
         "id_student",
         "date_registration",
         registration_days().alias("registration_days"),

@@ -120,8 +120,10 @@ def fit_logistic(train: DataFrame, numeric: list[str], categorical: list[str], c
     counts = ML.class_counts(train)
     weights = ML.balanced_weights(counts)
     sum_w = sum(weights[k] * n for k, n in counts.items())
-    fit_rows = ML.with_weights(train, weights)
-    return ML.logistic_pipeline(numeric, categorical, reg_param=1.0 / (c * sum_w)).fit(fit_rows)
+    fit_rows = ML.sized_partitions(ML.with_weights(train, weights)).persist(StorageLevel.MEMORY_AND_DISK)
+    model = ML.logistic_pipeline(numeric, categorical, reg_param=1.0 / (c * sum_w)).fit(fit_rows)
+    fit_rows.unpersist()
+    return model
 
 
 def logistic_workflow(t: CourseTables, c: float = 1.0, seed: int = prep.SEED) -> WorkflowResult:
