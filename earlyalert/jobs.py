@@ -474,3 +474,23 @@ def streaming_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     st.run_to_completion(query)
     return scoring.current_scores(spark, f"{out}/table")
+
+
+def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, fail recall, ROC-AUC and top feature of every trained workflow."""
+    results = {
+        "forest": _fitted(spark, data_dir, "forest_workflow", wf.forest_workflow),
+        "boosting": _fitted(spark, data_dir, "boosting_workflow", wf.boosting_workflow),
+        "logistic": _fitted(spark, data_dir, "logistic_workflow", wf.logistic_workflow),
+        "network": _mlp(spark, data_dir),
+        "smote_forest": _fitted(spark, data_dir, "smote_forest_workflow", inter.smote_forest_workflow),
+        "dbscan": _fitted(spark, data_dir, "dbscan_workflow", inter.dbscan_workflow),
+    }
+    tops = {
+        "forest": "importances",
+        "boosting": "importances",
+        "logistic": "top_coefficients",
+        "network": "permutation_importance",
+        "smote_forest": "importances",
+    }
+    return wf.compare_workflows(results, tops)

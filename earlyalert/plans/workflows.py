@@ -375,3 +375,42 @@ def permutation_importance(
         .where(F.col("rank") <= top)
         .select("rank", "feature", "importance", "importance_std")
     )
+
+
+def compare_workflows(results: dict[str, WorkflowResult], top_tables: dict[str, str]) -> DataFrame:
+    """Accuracy, fail recall, ROC-AUC and top feature of each trained workflow, one row per model.
+
+    ``top_tables`` names, per model, the ranked table (rank, feature, ...) whose
+    rank-1 feature is reported; a model without one reports null.  A model
+    whose predictions carry no score ``p`` reports a null AUC.
+    """
+    parts = []
+    for name, res in results.items():
+        pred = res.predictions
+        counts = M.confusion_counts(pred.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
+        quality = counts.select(
+            F.lit(name).alias("model"),
+            (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("test_rows"),
+            ((F.col("tn") + F.col("tp")) / (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp"))).alias(
+                "accuracy"
+            ),
+            F.when(F.col("tp") + F.col("fn") == 0, F.lit(0.0))
+            .otherwise(F.col("tp") / (F.col("tp") + F.col("fn")))
+            .alias("recall_1"),
+        )
+        if "p" in pred.columns:
+            auc = M.roc_auc(pred).select(F.lit(name).alias("model"), "auc")
+        else:
+            auc = quality.select("model", F.lit(None).cast("double").alias("auc"))
+        table = top_tables.get(name)
+        if table and table in res.tables:
+            top = res.tables[table].where(F.col("rank") == 1).select(
+                F.lit(name).alias("model"), F.col("feature").alias("top_feature")
+            )
+        else:
+            top = quality.select("model", F.lit(None).cast("string").alias("top_feature"))
+        parts.append(quality.join(auc, "model").join(top, "model", "left"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

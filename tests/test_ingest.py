@@ -44,3 +44,15 @@ def test_rerun_does_not_duplicate_output(spark, sf0001):
     assert kept == first["student_vle"].rows_kept
     for r in second.values():
         assert r.rows_in == r.rows_kept + r.rows_rejected
+
+
+def test_csv_extracts_bind_by_header_name(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    # made-up registration rows for the test, in an order that differs from the declared schema
+    with open(os.path.join(folder, "studentRegistration.csv"), "w") as fh:
+        fh.write("id_student,date_unregistration,code_presentation,code_module,date_registration\n")
+        fh.write("11,,2013J,AAA,-5\n")
+        fh.write("12,20,2013J,AAA,\n")
+    df = read_table(spark, os.path.join(folder, "studentRegistration.csv"), "student_registration", fmt="csv")
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [("AAA", "2013J", 11, -5, None), ("AAA", "2013J", 12, None, 20)]
