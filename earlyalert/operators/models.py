@@ -133,7 +133,6 @@ def boosting_pipeline(
         subsamplingRate=row_subsample,
         featureSubsetStrategy=str(column_subsample),
         seed=seed,
-        cacheNodeIds=True,
     )
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES), gbt])
 

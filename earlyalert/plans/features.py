@@ -38,7 +38,7 @@ from earlyalert.functions.columns import (
     label_fail,
     registration_days,
 )
-from earlyalert.operators.joins import broadcast_if_small, lookup, require_unique, semi_join
+from earlyalert.operators.joins import broadcast_if_small, lookup, require_unique
 
 # Activity types whose click columns are left out of the behaviour table (low importance).
 LOW_IMPORTANCE_TYPES = ("sharedsubpage", "dataplus", "questionnaire", "htmlactivity", "dualpane")
