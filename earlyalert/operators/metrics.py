@@ -131,7 +131,7 @@ def _with_cumulative(scores: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
     ``group_cols`` must be non-empty (callers use a constant column for one group).
     """
-    cum = running_sums(scores, group_cols, "p", ["pos", "neg"], _unit(F.col("p")))
+    cum = running_sums(scores, group_cols, "p", ["pos", "neg"])
     totals = scores.groupBy(*group_cols).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     return cum.join(totals, list(group_cols), "inner")
 
@@ -202,7 +202,7 @@ def roc_curve(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """
     gcols = list(group_cols)
     pts = roc_points(df, gcols)
-    ranked = exact_rank(pts, "threshold", gcols, rank_col="_r", size_col="_k")
+    ranked = exact_rank(pts, "threshold", gcols, rank_col="_r", size_col="_k", by_quantiles=True)
     lower = ranked.select(
         *gcols, (F.col("_r") + 1).alias("_r"), F.col("pos").alias("_lpos"), F.col("neg").alias("_lneg")
     )

@@ -29,6 +29,27 @@ def _join_offsets(d: DataFrame, offsets: DataFrame, keys: list[str], grouped: bo
     return d.join(offsets if grouped else F.broadcast(offsets), on=keys, how="inner")
 
 
+QUANTILE_BUCKETS = 4096
+
+
+def quantile_buckets(df: DataFrame, order_col: str, n_buckets: int = QUANTILE_BUCKETS, out_col: str = "_bkt") -> DataFrame:
+    """Monotone buckets of ``order_col`` with about equal row counts, for any value distribution.
+
+    Split points are approximate quantiles (one bounded list reaches the
+    Spark driver); a ``Bucketizer`` then places rows by binary search on the
+    executors.  Nulls go to their own last bucket.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    qs = df.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets))
+    inner = sorted({float(q) for q in qs if q is not None and q == q and abs(q) != float("inf")})
+    splits = [float("-inf"), *inner, float("inf")]
+    casted = df.withColumn("_q_in", F.col(order_col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_q_in", outputCol="_q_out", handleInvalid="keep").transform(casted)
+    return bucketed.withColumn(out_col, F.col("_q_out").cast("int")).drop("_q_in", "_q_out")
+
+
 def _bucket_of_unit(col: Column, n_buckets: int) -> Column:
     """Bucket of a value in [0, 1]; 1.0 falls into the last bucket."""
     return F.least(F.greatest(F.floor(col * n_buckets), F.lit(0)), F.lit(n_buckets - 1)).cast(
@@ -44,15 +65,21 @@ def exact_rank(
     n_buckets: int = DEFAULT_BUCKETS,
     rank_col: str = "_rank",
     size_col: str | None = "_group_size",
+    by_quantiles: bool = False,
 ) -> DataFrame:
     """Add the 0-based rank of each row by ``(u_col, *tie_cols)`` within ``partition_cols``.
 
     ``u_col`` must lie in [0, 1] (for example a seeded uniform draw), which
     makes the buckets balanced.  ``size_col`` receives the row count of the
-    row's partition group.
+    row's partition group.  With ``by_quantiles`` the buckets follow
+    approximate quantiles of ``u_col`` instead, for order keys that are not
+    uniform (any numeric column then works).
     """
     pcols = list(partition_cols)
-    d = df.withColumn("_bkt", _bucket_of_unit(F.col(u_col), n_buckets))
+    if by_quantiles:
+        d = quantile_buckets(df, u_col)
+    else:
+        d = df.withColumn("_bkt", _bucket_of_unit(F.col(u_col), n_buckets))
     counts = d.groupBy(*pcols, "_bkt").agg(F.count(F.lit(1)).alias("_bn"))
     wp = Window.partitionBy(*pcols) if pcols else Window.partitionBy()
     offsets = counts.select(
@@ -77,18 +104,23 @@ def running_sums(
     partition_cols: Sequence[str],
     order_col: str,
     value_cols: Sequence[str],
-    unit_value: Column,
+    unit_value: Column | None = None,
     n_buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Inclusive running sums of ``value_cols`` in ascending ``order_col`` order.
 
     ``df`` must hold one row per (partition, order value).  ``unit_value`` maps
-    the order value monotonically into [0, 1] to pick its bucket.  Adds
-    ``prefix + v`` for each value column (inclusive of the row itself).
+    the order value monotonically into [0, 1] to pick its bucket; when it is
+    omitted, buckets follow approximate quantiles of the order column, which
+    keeps them balanced for any distribution.  Adds ``prefix + v`` for each
+    value column (inclusive of the row itself).
     """
     pcols = list(partition_cols)
-    d = df.withColumn("_bkt", _bucket_of_unit(unit_value, n_buckets))
+    if unit_value is None:
+        d = quantile_buckets(df, order_col)
+    else:
+        d = df.withColumn("_bkt", _bucket_of_unit(unit_value, n_buckets))
     totals = d.groupBy(*pcols, "_bkt").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     wp = Window.partitionBy(*pcols) if pcols else Window.partitionBy()
     wo = wp.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)

@@ -108,3 +108,17 @@ def test_approx_quantiles_and_distinct_within_tolerance(spark, sf001):
     for r in jobs.approx_distinct_students(spark, sf001).collect():
         e = exact[(r.code_module, r.code_presentation, r.week)]
         assert abs(r.students_approx - e) <= 0.05 * e + 1
+
+
+def test_auc_and_curve_with_crowded_scores(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    p = 0.5 + rng.random(3000) * 1e-6
+    y = (rng.random(3000) < 0.3 + 0.4 * (p - 0.5) / 1e-6).astype(int)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(p, y)], "p double, label int")
+    pos, neg = p[y == 1], p[y == 0]
+    expected = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    assert abs(M.roc_auc(df).collect()[0].auc - expected) < 1e-12
+    curve = M.roc_curve(df).collect()
+    assert max(r.fpr for r in curve) == 1.0 and max(r.tpr for r in curve) == 1.0
