@@ -494,3 +494,16 @@ def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "smote_forest": "importances",
     }
     return wf.compare_workflows(results, tops)
+
+
+def behaviour_features_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FFF 2013J behaviour features at cutoff days 7, 14, 21 and 28, stacked."""
+    t = _t(spark, data_dir)
+    return feat.behaviour_features_by_cutoff(
+        t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment
+    )
+
+
+def weekly_engagement_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly clicks and active days per enrolment up to day 28."""
+    return eng.weekly_engagement(_t(spark, data_dir).student_vle)

@@ -275,3 +275,20 @@ def approx_distinct_students(student_vle: DataFrame, rsd: float = 0.01) -> DataF
             F.approx_count_distinct("id_student", rsd).alias("students_approx"),
         )
     )
+
+
+def weekly_engagement(student_vle: DataFrame, cutoff: int = EARLY_CUTOFF_DAY) -> DataFrame:
+    """Clicks, click rows and active days per enrolment and course week up to the cutoff day.
+
+    week = floor(date / 7), so days before the start fall into negative weeks.
+    """
+    return (
+        _early_clicks(student_vle, cutoff)
+        .withColumn("week", F.floor(F.col("date") / 7).cast("int"))
+        .groupBy(*ENROLMENT_KEY, "week")
+        .agg(
+            F.sum("sum_click").alias("clicks"),
+            F.count(F.lit(1)).alias("click_rows"),
+            F.count_distinct("date").alias("active_days"),
+        )
+    )

@@ -449,3 +449,32 @@ def interaction_points(
     return interaction_points_for(
         _module_enrolments(student_info, module), student_assessment, student_vle, columns, cutoff
     )
+
+
+def behaviour_features_by_cutoff(
+    student_info: DataFrame,
+    student_registration: DataFrame,
+    student_vle: DataFrame,
+    vle: DataFrame,
+    student_assessment: DataFrame,
+    cutoffs: Sequence[int] = (7, 14, 21, 28),
+    module: str = "FFF",
+    presentation: str = "2013J",
+) -> DataFrame:
+    """The behaviour table at several cutoff days, stacked with a ``cutoff_day`` column.
+
+    Shows how early the fail signal appears.  Activity columns are the union
+    over cutoffs, 0 where a cutoff has none.
+    """
+    parts = [
+        behaviour_features(
+            student_info, student_registration, student_vle, vle, student_assessment, module, presentation, c
+        ).withColumn("cutoff_day", F.lit(int(c)))
+        for c in cutoffs
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    type_cols = [c for c in out.columns if c.startswith("resource_clicks_")]
+    head = ["cutoff_day", *[c for c in out.columns if c != "cutoff_day"]]
+    return out.fillna(0, subset=type_cols).select(*head)
