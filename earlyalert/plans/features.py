@@ -348,6 +348,11 @@ INTERACTION_COLUMNS = [
 INTERACTION_NUMERIC = ["num_of_prev_attempts", "studied_credits", "score", "sum_click"]
 
 
+def _module_clicks(clicks: DataFrame, module: str | None) -> DataFrame:
+    """Restrict clicks to a module at the scan (the join would imply it, stated here explicitly)."""
+    return clicks if module is None else clicks.where(F.col("code_module") == F.lit(module))
+
+
 def _module_enrolments(student_info: DataFrame, module: str) -> DataFrame:
     return student_info.where(F.col("code_module") == F.lit(module))
 
@@ -357,6 +362,7 @@ def interaction_rows_for(
     student_assessment: DataFrame,
     student_vle: DataFrame,
     cutoff: int = EARLY_CUTOFF_DAY,
+    module: str | None = None,
 ) -> DataFrame:
     """The fan-out enrolment x submission x early click for the given enrolments.
 
@@ -368,7 +374,7 @@ def interaction_rows_for(
     """
     subs = student_assessment.select("id_student", "score")
     with_subs = enrolments.join(subs, "id_student", "left")
-    clicks = _early_clicks(student_vle, cutoff).select(*ENROLMENT_KEY, "sum_click")
+    clicks = _module_clicks(_early_clicks(student_vle, cutoff), module).select(*ENROLMENT_KEY, "sum_click")
     fan = with_subs.join(clicks, ENROLMENT_KEY, "inner")
     return fan.select(
         "code_presentation",
@@ -392,7 +398,7 @@ def interaction_rows(
 ) -> DataFrame:
     """Row-level fan-out of one module's enrolments (all presentations)."""
     return interaction_rows_for(
-        _module_enrolments(student_info, module), student_assessment, student_vle, cutoff
+        _module_enrolments(student_info, module), student_assessment, student_vle, cutoff, module
     )
 
 
@@ -402,6 +408,7 @@ def interaction_points_for(
     student_vle: DataFrame,
     columns: Sequence[str],
     cutoff: int = EARLY_CUTOFF_DAY,
+    module: str | None = None,
 ) -> DataFrame:
     """The interaction multiset collapsed to distinct ``columns`` values with multiplicity ``m``.
 
@@ -417,7 +424,7 @@ def interaction_points_for(
         "_ms", F.coalesce(F.col("_ms"), F.lit(1).cast("long"))
     )
     clicks = (
-        _early_clicks(student_vle, cutoff)
+        _module_clicks(_early_clicks(student_vle, cutoff), module)
         .groupBy(*ENROLMENT_KEY, "sum_click")
         .agg(F.count(F.lit(1)).alias("_mc"))
     )
@@ -447,7 +454,7 @@ def interaction_points(
 ) -> DataFrame:
     """Distinct interaction rows of a module with multiplicities (see ``interaction_points_for``)."""
     return interaction_points_for(
-        _module_enrolments(student_info, module), student_assessment, student_vle, columns, cutoff
+        _module_enrolments(student_info, module), student_assessment, student_vle, columns, cutoff, module
     )
 
 

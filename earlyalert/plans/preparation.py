@@ -52,12 +52,16 @@ def sampled_interaction_rows(
     drawn = sample_enrolments(student_info, module, fraction, seed)
     if keys_path:
         drawn.select(*ENROLMENT_KEY).write.mode("overwrite").parquet(keys_path)
-    rows = feat.interaction_rows_for(drawn, student_assessment, student_vle)
+    rows = feat.interaction_rows_for(drawn, student_assessment, student_vle, module=module)
     return rows.select("code_presentation", "id_student", *INTERACTION_NUMERIC, "label")
 
 
 def interaction_rows_with_ids(
-    enrolments: DataFrame, student_assessment: DataFrame, student_vle: DataFrame, columns: Sequence[str]
+    enrolments: DataFrame,
+    student_assessment: DataFrame,
+    student_vle: DataFrame,
+    columns: Sequence[str],
+    module: str | None = None,
 ) -> DataFrame:
     """Interaction rows (restricted to ``columns``) with a stable ``row_id`` per row.
 
@@ -65,7 +69,9 @@ def interaction_rows_with_ids(
     aggregation and re-expanded in parallel; the id hashes the row values and
     the occurrence number.
     """
-    points = feat.interaction_points_for(enrolments, student_assessment, student_vle, list(columns))
+    points = feat.interaction_points_for(
+        enrolments, student_assessment, student_vle, list(columns), module=module
+    )
     return smp.expand_points(points, list(columns))
 
 
@@ -79,7 +85,9 @@ def interaction_random_split(
 ) -> DataFrame:
     """Row-level train/test split of a module's interaction rows: row_id, label, split."""
     enrolments = student_info.where(F.col("code_module") == F.lit(module))
-    rows = interaction_rows_with_ids(enrolments, student_assessment, student_vle, feat.INTERACTION_COLUMNS)
+    rows = interaction_rows_with_ids(
+        enrolments, student_assessment, student_vle, feat.INTERACTION_COLUMNS, module
+    )
     return smp.random_split(rows, test_fraction, seed, ["row_id"]).select("row_id", "label", "split")
 
 
@@ -129,7 +137,7 @@ def sampled_split(
     """Sampled interaction rows with ``row_id`` and a row-level 80/20 ``split``."""
     drawn = sample_enrolments(student_info, module, SAMPLE_FRACTION, seed)
     cols = ["code_presentation", "id_student", *INTERACTION_NUMERIC, "label"]
-    rows = interaction_rows_with_ids(drawn, student_assessment, student_vle, cols)
+    rows = interaction_rows_with_ids(drawn, student_assessment, student_vle, cols, module)
     return smp.random_split(rows, ROW_TEST_FRACTION, seed, ["row_id"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,12 +47,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def allow_wide_projections(spark: SparkSession) -> None:
-    """Switch off Catalyst's constraint propagation for this session.
+@contextmanager
+def wide_projections(spark: SparkSession):
+    """Switch off Catalyst's constraint propagation while wide feature plans are built and run.
 
     Constraint inference grows exponentially with the number of derived
     columns in one projection (dummy-coded and interpolated feature sets reach
-    that size).  It only adds inferred not-null filters, so results do not
-    change; jobs that build wide encoded feature tables call this first.
+    that size).  It only adds inferred filters, so results do not change.  The
+    previous setting is restored on exit; work inside the block should be
+    materialised (checkpointed or cached) before leaving it.
     """
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    key = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
