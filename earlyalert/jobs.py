@@ -478,14 +478,21 @@ def streaming_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, fail recall, ROC-AUC and top feature of every trained workflow."""
+    from earlyalert.operators.smote import TooFewMinorityRows
+
     results = {
         "forest": _fitted(spark, data_dir, "forest_workflow", wf.forest_workflow),
         "boosting": _fitted(spark, data_dir, "boosting_workflow", wf.boosting_workflow),
         "logistic": _fitted(spark, data_dir, "logistic_workflow", wf.logistic_workflow),
         "network": _mlp(spark, data_dir),
-        "smote_forest": _fitted(spark, data_dir, "smote_forest_workflow", inter.smote_forest_workflow),
         "dbscan": _fitted(spark, data_dir, "dbscan_workflow", inter.dbscan_workflow),
     }
+    try:
+        results["smote_forest"] = _fitted(
+            spark, data_dir, "smote_forest_workflow", inter.smote_forest_workflow
+        )
+    except TooFewMinorityRows:
+        pass  # too few failing rows to oversample: the model is left out of the comparison
     tops = {
         "forest": "importances",
         "boosting": "importances",
