@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlyalert.operators.ranking import exact_rank, running_sums
+from earlyalert.operators.ranking import running_sums
 
 
 def _div0(a: Column, b: Column) -> Column:
@@ -131,7 +131,7 @@ def _with_cumulative(scores: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
     ``group_cols`` must be non-empty (callers use a constant column for one group).
     """
-    cum = running_sums(scores, group_cols, "p", ["pos", "neg"])
+    cum = running_sums(scores.withColumn("one", F.lit(1).cast("long")), group_cols, "p", ["pos", "neg", "one"])
     totals = scores.groupBy(*group_cols).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     return cum.join(totals, list(group_cols), "inner")
 
@@ -186,6 +186,7 @@ def roc_points(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         (F.col("n_pos") - (F.col("cum_pos") - F.col("pos"))).alias("tp"),
         "n_pos",
         "n_neg",
+        (F.col("cum_one") - 1).alias("asc_rank"),
     )
 
 
@@ -202,7 +203,7 @@ def roc_curve(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """
     gcols = list(group_cols)
     pts = roc_points(df, gcols)
-    ranked = exact_rank(pts, "threshold", gcols, rank_col="_r", size_col="_k", by_quantiles=True)
+    ranked = pts.withColumnRenamed("asc_rank", "_r")
     lower = ranked.select(
         *gcols, (F.col("_r") + 1).alias("_r"), F.col("pos").alias("_lpos"), F.col("neg").alias("_lneg")
     )

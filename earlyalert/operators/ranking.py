@@ -29,7 +29,7 @@ def _join_offsets(d: DataFrame, offsets: DataFrame, keys: list[str], grouped: bo
     return d.join(offsets if grouped else F.broadcast(offsets), on=keys, how="inner")
 
 
-QUANTILE_BUCKETS = 4096
+QUANTILE_BUCKETS = 1024
 
 
 def quantile_buckets(df: DataFrame, order_col: str, n_buckets: int = QUANTILE_BUCKETS, out_col: str = "_bkt") -> DataFrame:
