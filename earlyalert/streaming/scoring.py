@@ -3,7 +3,8 @@
 Each micro-batch of click rows of the scored presentation (on or before the
 cutoff day) is appended to an accumulated click table (one folder per
 batch, overwritten on replay).  The profile features of the students that
-appear in the batch are rebuilt from all accumulated clicks plus the current
+appear in the batch (and only theirs, so a batch costs in proportion to the
+students it touches) are rebuilt from their accumulated clicks plus the current
 registration, submission and enrolment tables (so submissions that have
 landed by then count too), aligned to the training columns and scored with
 the fitted pipeline.  Scores go to one folder per batch; the current score
@@ -20,6 +21,7 @@ from earlyalert.functions.columns import EARLY_CUTOFF_DAY, argmax_binary
 from earlyalert.operators.models import probability_of_one
 from earlyalert.plans import features as feat
 from earlyalert.plans.workflows import align_profile
+from earlyalert.session import cut_lineage
 from earlyalert.sources.tables import CourseTables
 from earlyalert.streaming.clicks import click_stream
 
@@ -48,12 +50,16 @@ def risk_scoring_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/clicks/batch_id={batch_id}")
-        seen = spark.read.parquet(f"{output}/clicks").drop("batch_id")
-        touched = batch.select("id_student").distinct()
+        touched = cut_lineage(batch.select("id_student").distinct())
+
+        def mine(df: DataFrame) -> DataFrame:
+            return df.join(touched, "id_student", "left_semi")
+
+        seen = mine(spark.read.parquet(f"{output}/clicks").drop("batch_id"))
         profile = feat.profile_features(
-            t.student_info, t.student_registration, seen, t.vle, t.student_assessment, t.assessments,
-            module, presentation, cutoff,
-        ).join(touched, "id_student", "left_semi")
+            mine(t.student_info), mine(t.student_registration), seen, t.vle, mine(t.student_assessment),
+            t.assessments, module, presentation, cutoff,
+        )
         scored = probability_of_one(model.transform(align_profile(profile, numeric, categorical)))
         scored.select(
             "id_student", "p", argmax_binary("p").alias("prediction"), F.lit(batch_id).alias("scored_batch")
