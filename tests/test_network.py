@@ -54,3 +54,15 @@ def test_permutation_importance_of_unused_column_is_zero(spark):
 
     out = {r.feature: r.importance for r in permutation_importance(test, ["a", "b"], score, 5).collect()}
     assert out["b"] == 0.0
+
+
+def test_network_workflow_shares_the_logistic_test_rows(spark, sf001):
+    from earlyalert import jobs
+
+    net = {r.id_student: r for r in jobs.mlp_workflow(spark, sf001).collect()}
+    lin = {r.id_student: r.label for r in jobs.logistic_workflow(spark, sf001).collect()}
+    assert {k: v.label for k, v in net.items()} == lin
+    assert all(r.prediction == int(r.p > 0.5) and 0.0 <= r.p <= 1.0 for r in net.values())
+    losses = jobs.mlp_epoch_loss(spark, sf001).orderBy("epoch").collect()
+    assert [r.epoch for r in losses] == list(range(1, 31))
+    assert all(np.isfinite(r.loss) and r.loss > 0 for r in losses)
