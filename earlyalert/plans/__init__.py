@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """Text of the DuckDB statement ``<name>.sql`` shipped beside the plans."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of all shipped DuckDB statements."""
     return sorted(
         p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")

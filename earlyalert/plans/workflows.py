@@ -361,11 +361,11 @@ def permutation_importance(
     permuted = swapped.withColumns(
         {c: F.when(F.col("feature") == F.lit(c), F.col(f"_donor.{c}")).otherwise(F.col(c)) for c in raw_columns}
     ).drop("_donor", "_perm", "_base")
-    baseline = metric(score(test).withColumn("_all", F.lit(0)), ["_all"]).collect()[0]["value"]
+    unshuffled = metric(score(test).withColumn("_all", F.lit(0)), ["_all"]).collect()[0]["value"]
     scores = metric(score(permuted), ["feature", "repeat"])
     mean_drop = scores.groupBy("feature").agg(
-        F.avg(F.lit(baseline) - F.col("value")).alias("importance"),
-        F.stddev_pop(F.lit(baseline) - F.col("value")).alias("importance_std"),
+        F.avg(F.lit(unshuffled) - F.col("value")).alias("importance"),
+        F.stddev_pop(F.lit(unshuffled) - F.col("value")).alias("importance_std"),
     )
     from pyspark.sql import Window
 

@@ -70,7 +70,7 @@ KEY_COLUMNS: dict[str, list[str]] = {
     "student_vle": ["code_module", "code_presentation", "id_student", "id_site", "date"],
 }
 
-# File names used by the original CSV export of the data set.
+# File names of the CSV export of the extracts.
 CSV_NAMES: dict[str, str] = {
     "courses": "courses.csv",
     "assessments": "assessments.csv",
