@@ -3,7 +3,9 @@
 An unpartitioned window moves every row into one task.  Instead, rows are cut
 into buckets along the order key (a monotone function of it), each bucket is
 totalled, the small table of bucket totals gets an exclusive prefix sum, and
-the offsets are added to a window partitioned by bucket.  Only bucket totals
+the offsets are added to a window partitioned by bucket.  The bucketed input
+is persisted, since it is read twice (for the totals and for the ranks), so an
+expensive upstream plan runs once.  Only bucket totals
 (a bounded table) pass through a one-partition window; the data itself stays
 spread over as many tasks as there are buckets.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +83,7 @@ def exact_rank(
         d = quantile_buckets(df, u_col)
     else:
         d = df.withColumn("_bkt", _bucket_of_unit(F.col(u_col), n_buckets))
+    d = d.persist(StorageLevel.MEMORY_AND_DISK)
     counts = d.groupBy(*pcols, "_bkt").agg(F.count(F.lit(1)).alias("_bn"))
     wp = Window.partitionBy(*pcols) if pcols else Window.partitionBy()
     offsets = counts.select(
@@ -121,6 +125,7 @@ def running_sums(
         d = quantile_buckets(df, order_col)
     else:
         d = df.withColumn("_bkt", _bucket_of_unit(unit_value, n_buckets))
+    d = d.persist(StorageLevel.MEMORY_AND_DISK)
     totals = d.groupBy(*pcols, "_bkt").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     wp = Window.partitionBy(*pcols) if pcols else Window.partitionBy()
     wo = wp.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +123,12 @@ def stratified_split(
     label_col: str = "label",
     split_col: str = "split",
 ) -> DataFrame:
-    """Per class, exactly its largest-remainder quota of rows go to 'test'."""
+    """Per class, exactly its largest-remainder quota of rows go to 'test'.
+
+    The input is read for the class quotas and for the ranks, so it is
+    persisted first.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     quotas = stratified_quotas(df, test_fraction, label_col).select(label_col, "quota")
     u = df.withColumn("_u", uniform01(seed, *id_cols))
     ranked = exact_rank(u, "_u", partition_cols=[label_col], tie_cols=list(id_cols), size_col=None)
