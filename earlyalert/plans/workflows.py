@@ -23,6 +23,7 @@ from earlyalert.operators import metrics as M
 from earlyalert.operators import models as ML
 from earlyalert.plans import preparation as prep
 from earlyalert.plans.features import DEMOGRAPHIC_COLUMNS
+from earlyalert.session import cut_lineage
 from earlyalert.sources.tables import CourseTables
 
 NON_FEATURES = ("row_id", "id_student", "label", "split", "code_module", "code_presentation")
@@ -69,9 +70,12 @@ def forest_workflow(
     fit_rows = ML.stable_partitioning(ML.with_weights(train, weights))
     model = ML.forest_pipeline(features, num_trees, max_depth, seed).fit(fit_rows)
     scored = ML.probability_of_one(model.transform(rows.where(F.col("split") == "test")))
-    pred = scored.select(
-        "row_id", F.col("label").cast("int").alias("label"), "p", at_or_above("p", threshold).alias("prediction")
+    pred = cut_lineage(
+        scored.select(
+            "row_id", F.col("label").cast("int").alias("label"), "p", at_or_above("p", threshold).alias("prediction")
+        )
     )
+    rows.unpersist()
     importances = ML.ranked_values(
         rows.sparkSession, features, model.stages[-1].featureImportances.toArray().tolist()
     )
@@ -100,9 +104,12 @@ def boosting_workflow(
         features, rounds, max_depth, step, row_subsample, column_subsample, seed
     ).fit(fit_rows)
     scored = ML.probability_of_one(model.transform(rows.where(F.col("split") == "test")))
-    pred = scored.select(
-        "row_id", F.col("label").cast("int").alias("label"), "p", at_or_above("p", threshold).alias("prediction")
+    pred = cut_lineage(
+        scored.select(
+            "row_id", F.col("label").cast("int").alias("label"), "p", at_or_above("p", threshold).alias("prediction")
+        )
     )
+    rows.unpersist()
     importances = ML.ranked_values(
         rows.sparkSession, features, model.stages[-1].featureImportances.toArray().tolist()
     )
@@ -132,9 +139,12 @@ def logistic_workflow(t: CourseTables, c: float = 1.0, seed: int = prep.SEED) ->
     numeric, categorical = _profile_columns(rows)
     model = fit_logistic(rows.where(F.col("split") == "train"), numeric, categorical, c)
     scored = ML.probability_of_one(model.transform(rows.where(F.col("split") == "test")))
-    pred = scored.select(
-        "id_student", F.col("label").cast("int").alias("label"), "p", argmax_binary("p").alias("prediction")
+    pred = cut_lineage(
+        scored.select(
+            "id_student", F.col("label").cast("int").alias("label"), "p", argmax_binary("p").alias("prediction")
+        )
     )
+    rows.unpersist()
     names = ML.encoded_names(model, numeric, categorical)
     coefs = model.stages[-1].coefficients.toArray().tolist()
     ranked = ML.ranked_values(rows.sparkSession, names, [abs(v) for v in coefs], "abs_coefficient")
@@ -156,6 +166,7 @@ def logistic_coefficients(t: CourseTables, c: float = 1.0) -> DataFrame:
     ).persist(StorageLevel.MEMORY_AND_DISK)
     features = feature_columns(rows)
     model = fit_logistic(rows, features, [], c)
+    rows.unpersist()
     lr = model.stages[-1]
     names = features + ["(intercept)"]
     values = lr.coefficients.toArray().tolist() + [float(lr.intercept)]
@@ -302,9 +313,13 @@ def mlp_workflow(
     losses = spark.createDataFrame(
         [(i + 1, float(v)) for i, v in enumerate(net.losses)], "epoch int, loss double"
     )
-    importance = permutation_importance(
-        test, numeric + categorical, lambda df: net.score(_encode(preprocessing, df)), repeats, seed
+    pred = cut_lineage(pred)
+    importance = cut_lineage(
+        permutation_importance(
+            test, numeric + categorical, lambda df: net.score(_encode(preprocessing, df)), repeats, seed
+        )
     )
+    rows.unpersist()
     return WorkflowResult(
         pred,
         _report(pred),
