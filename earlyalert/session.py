@@ -47,6 +47,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder under the shared checkpoint folder and read it back.
+
+    The copy survives lost executors, has no lineage, and its size estimate is
+    the size of its files.  A checkpointed DataFrame keeps the estimate of the
+    plan behind it instead, which loops multiply round by round.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def wide_projections(spark: SparkSession):
     """Switch off Catalyst's constraint propagation while wide feature plans are built and run.
