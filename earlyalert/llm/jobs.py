@@ -7,11 +7,20 @@ row and whole text, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from earlyalert.llm.decontamination import benchmark_leaks
 from earlyalert.llm.exact import exact_duplicates
+from earlyalert.llm.mixing import mix
 from earlyalert.llm.simhash import near_duplicate_groups
 from earlyalert.llm.text import read_documents
+from earlyalert.llm.toxicity import Lexicon, learn_lexicon, toxicity
+
+
+def _part(parts: int) -> Column:
+    """Stable split of the documents by their id, 0 to parts - 1."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +28,32 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir))
 
 
+def toxicity_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> Lexicon:
+    """Lexicon learnt from the labelled documents of four of five parts."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return learn_lexicon(docs.select("doc_id", "text").where(_part(5) != 0).join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; ``held_out`` ones gave no label to the lexicon."""
+    docs = read_documents(spark, data_dir)
+    scored = docs.select(
+        "doc_id", _part(5).eqNullSafe(0).alias("held_out"),
+        toxicity(F.col("text"), toxicity_lexicon(spark, docs, data_dir)).alias("score"),
+    )
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that leaked into documents, one row for each document and item."""
+    return benchmark_leaks(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of 150% of the corpus takes of every document."""
+    return mix(read_documents(spark, data_dir))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the near-duplicate group it falls in."""
     return near_duplicate_groups(read_documents(spark, data_dir))
