@@ -7,15 +7,20 @@ row and whole text, and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyalert.llm.decontamination import benchmark_leaks
 from earlyalert.llm.exact import exact_duplicates
 from earlyalert.llm.mixing import mix
+from earlyalert.llm.secrets import find_secrets
 from earlyalert.llm.simhash import near_duplicate_groups
 from earlyalert.llm.text import read_documents
+from earlyalert.llm.token_counts import count_tokens
 from earlyalert.llm.toxicity import Lexicon, learn_lexicon, toxicity
+from earlyalert.session import scratch_path
 
 
 def _part(parts: int) -> Column:
@@ -23,11 +28,29 @@ def _part(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
 
 
+def token_counts(
+    spark: SparkSession, data_dir: str, cache_path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Tokens of every document under the byte-level vocabulary of 50,257 entries.
+
+    The tokenizer file lies in ``tokenizer_dir``, by default the folder in the
+    environment variable TOKENIZER_DIR.  Name a ``cache_path`` to keep the
+    counts for later runs; without one, this run starts a cache of its own.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(read_documents(spark, data_dir), path, cache_path or scratch_path(spark, "token-counts"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another one, and which copy stays."""
     return exact_duplicates(read_documents(spark, data_dir))
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document; the document is the repository and its source the owner."""
+    return find_secrets(read_documents(spark, data_dir))
+
+
 def toxicity_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> Lexicon:
     """Lexicon learnt from the labelled documents of four of five parts."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
