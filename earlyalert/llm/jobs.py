@@ -12,9 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlyalert.llm.byte_repeats import repeated_bytes as find_repeated_bytes
 from earlyalert.llm.decontamination import benchmark_leaks
 from earlyalert.llm.exact import exact_duplicates
 from earlyalert.llm.mixing import mix
+from earlyalert.llm.passages import repeated_passages as find_repeated_passages
 from earlyalert.llm.secrets import find_secrets
 from earlyalert.llm.simhash import near_duplicate_groups
 from earlyalert.llm.text import read_documents
@@ -41,6 +43,16 @@ def token_counts(
     return count_tokens(read_documents(spark, data_dir), path, cache_path or scratch_path(spark, "token-counts"))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice."""
+    return find_repeated_bytes(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words from earlier ones."""
+    return find_repeated_passages(read_documents(spark, data_dir))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another one, and which copy stays."""
     return exact_duplicates(read_documents(spark, data_dir))
