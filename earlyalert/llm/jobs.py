@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from earlyalert.llm.byte_repeats import repeated_bytes as find_repeated_bytes
 from earlyalert.llm.decontamination import benchmark_leaks
 from earlyalert.llm.exact import exact_duplicates
+from earlyalert.llm.language_model import language_model_scores as score_texts
 from earlyalert.llm.mixing import mix
 from earlyalert.llm.passages import repeated_passages as find_repeated_passages
 from earlyalert.llm.secrets import find_secrets
@@ -84,6 +85,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_leaks(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; ``held_out`` ones, one part of ten, taught the model nothing."""
+    scores = score_texts(read_documents(spark, data_dir), ~_part(10).eqNullSafe(0))
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 150% of the corpus takes of every document."""
     return mix(read_documents(spark, data_dir))
