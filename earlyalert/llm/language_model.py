@@ -44,13 +44,14 @@ _BLOCKS = "block string, ids array<bigint>, training array<boolean>, sizes array
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side: ascending or small values then compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Compress integers, bytes of equal weight side by side: ascending or small values take little space."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
