@@ -18,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from earlyalert.llm.text import slices
 
 WORDS = re.compile(r"\w+")
 K1, B = 1.2, 0.75
-POSTING_BLOCK = 64
+# Items whose best scores are kept together.
+BLOCK_ITEMS = 8
 SHINGLE_WORDS = 5
 
 
@@ -57,45 +59,59 @@ class BenchmarkIndex:
                 at, share = self.postings.setdefault(w, ([], []))
                 at.append(number)
                 share.append(x / own)
-        self.block_best = {
-            w: [max(x[i : i + POSTING_BLOCK]) for i in range(0, len(x), POSTING_BLOCK)]
-            for w, (_, x) in self.postings.items()
-        }
-        self.best = {w: max(x) for w, x in self.block_best.items()}
+        self.block_best = {}
+        for w, (at, share) in self.postings.items():
+            blocks = np.array(at) // BLOCK_ITEMS
+            firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            self.block_best[w] = blocks[firsts], np.maximum.reduceat(share, firsts)
+        self.best = {w: float(x.max()) for w, (_, x) in self.block_best.items()}
 
     def search(self, query: set[str], threshold: float) -> list[tuple[int, float]]:
-        """All items that score at least ``threshold``, by block-max WAND."""
-        lists = [(w, *self.postings[w]) for w in query if w in self.postings]
-        cursors = [[at[0], 0, k] for k, (_, at, _) in enumerate(lists)]
+        """All items that score at least ``threshold``, by block-max WAND.
+
+        The best scores within each block of items are added up for all blocks
+        at once; only blocks that can reach the threshold are walked.
+        """
+        blocks = [self.block_best[w] for w in query if w in self.block_best]
+        if not blocks:
+            return []
+        bounds = np.bincount(np.concatenate([b for b, _ in blocks]), np.concatenate([x for _, x in blocks]))
+        found = []
+        for block in np.flatnonzero(bounds >= threshold - 1e-9).tolist():
+            found += self._walk(query, block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS, threshold)
+        return found
+
+    def _walk(self, query: set[str], begin: int, end: int, threshold: float) -> list[tuple[int, float]]:
+        """Pivot from item to item between ``begin`` and ``end``, passing over those that no sum of best scores lifts."""
+        cursors = []
+        for word in query & self.postings.keys():
+            at, share = self.postings[word]
+            place = bisect_left(at, begin)
+            if place < len(at) and at[place] < end:
+                cursors.append([at[place], place, at, share, self.best[word]])
         found = []
         while cursors:
-            cursors.sort()
+            cursors.sort(key=itemgetter(0))
             bound, pivot = 0.0, None
-            for item, _, k in cursors:
-                bound += self.best[lists[k][0]]
+            for item, *_, best in cursors:
+                bound += best
                 if bound >= threshold - 1e-9:
                     pivot = item
                     break
             if pivot is None:
                 return found
-            ahead = [c for c in cursors if c[0] <= pivot]
-            bound = 0.0
-            for c in ahead:
-                word, at, _ = lists[c[2]]
-                c[1] = bisect_left(at, pivot, c[1])
-                c[0] = at[c[1]] if c[1] < len(at) else -1
-                if c[0] >= 0:
-                    bound += self.block_best[word][c[1] // POSTING_BLOCK]
-            if bound >= threshold - 1e-9:
-                score = sum(lists[c[2]][2][c[1]] for c in ahead if c[0] == pivot)
-                if score >= threshold - 1e-9:
-                    found.append((pivot, score))
-            for c in ahead:
-                if c[0] == pivot:
+            score = 0.0
+            for c in cursors:
+                if c[0] > pivot:
+                    break
+                c[1] = bisect_left(c[2], pivot, c[1])
+                if c[1] < len(c[2]) and c[2][c[1]] == pivot:
+                    score += c[3][c[1]]
                     c[1] += 1
-                    at = lists[c[2]][1]
-                    c[0] = at[c[1]] if c[1] < len(at) else -1
-            cursors = [c for c in cursors if c[0] >= 0]
+                c[0] = c[2][c[1]] if c[1] < len(c[2]) else end
+            if score >= threshold - 1e-9:
+                found.append((pivot, score))
+            cursors = [c for c in cursors if c[0] < end]
         return found
 
 
@@ -125,8 +141,6 @@ def leaks_in(text: str | None, index: BenchmarkIndex, threshold: float, min_over
             continue
         passage = words[start:end]
         terms = set(passage)
-        if sum(best(w, 0.0) for w in terms) < threshold - 1e-6:
-            continue
         shingles: dict[int, set] = {}
         for number, score in index.search(terms, threshold):
             _, *parts = index.items[number]
