@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earlyalert.plans import engagement as eng
 from earlyalert.plans import features as feat
@@ -29,20 +30,28 @@ def _t(spark: SparkSession, data_dir: str) -> CourseTables:
     return CourseTables(spark, data_dir)
 
 
-_FITTED: dict[tuple[str, str, str], object] = {}
+_FITTED: dict[tuple[str, str, str], tuple[object, object]] = {}
+
+
+def _input_state(spark: SparkSession, data_dir: str):
+    """Changes whenever a file below ``data_dir`` is added, removed or rewritten; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    state = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return files.agg(F.count(F.lit(1)).alias("files"), state.alias("state")).first()
 
 
 def _fitted(spark: SparkSession, data_dir: str, name: str, fit):
-    """Fit a workflow once per Spark application and data folder.
+    """Fit a workflow once per Spark application and state of a data folder.
 
     Several jobs report on the same fitted model (predictions, importances,
     losses); fitting is the expensive, iterative part, so its result is kept
-    for the life of the application.
+    until the folder's files change.
     """
     key = (spark.sparkContext.applicationId, data_dir, name)
-    if key not in _FITTED:
-        _FITTED[key] = fit(_t(spark, data_dir))
-    return _FITTED[key]
+    state = _input_state(spark, data_dir)
+    if key not in _FITTED or _FITTED[key][0] != state:
+        _FITTED[key] = state, fit(_t(spark, data_dir))
+    return _FITTED[key][1]
 
 
 # --- feature tables ---------------------------------------------------------------
@@ -487,12 +496,13 @@ def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "network": _mlp(spark, data_dir),
         "dbscan": _fitted(spark, data_dir, "dbscan_workflow", inter.dbscan_workflow),
     }
+    untrained = {}
     try:
         results["smote_forest"] = _fitted(
             spark, data_dir, "smote_forest_workflow", inter.smote_forest_workflow
         )
-    except TooFewMinorityRows:
-        pass  # too few failing rows to oversample: the model is left out of the comparison
+    except TooFewMinorityRows as few:
+        untrained["smote_forest"] = str(few)
     tops = {
         "forest": "importances",
         "boosting": "importances",
@@ -500,7 +510,7 @@ def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "network": "permutation_importance",
         "smote_forest": "importances",
     }
-    return wf.compare_workflows(results, tops)
+    return wf.compare_workflows(results, tops, untrained)
 
 
 def behaviour_features_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -267,23 +267,28 @@ def youden_threshold(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 @_grouped
-def approx_roc_auc(df: DataFrame, group_cols: Sequence[str], bins: int = 1 << 16) -> DataFrame:
-    """ROC-AUC per group from a fixed-width score histogram of ``bins`` bins on [0, 1].
+def approx_roc_auc(df: DataFrame, group_cols: Sequence[str], bins: int = 250) -> DataFrame:
+    """ROC-AUC per group from a score histogram with about equal counts in its ``bins`` bins.
 
-    The histogram has at most ``bins`` rows per group whatever the number of
-    scored rows, and pairs falling in one bin count half, so the error is at
-    most half the share of positive-negative pairs that share a bin.
+    Bins end at approximate quantiles of the group's own scores, so crowded
+    scores are told apart.  A score that is itself a quantile, as frequent ones
+    are, has a bin of its own.  Pairs within one bin count half, so the error is
+    about ``1 / (2 * bins)`` at most.
     """
-    b = F.least(F.floor(_unit(F.col("p")) * bins), F.lit(bins - 1)).cast("int")
+    edges = df.groupBy(*group_cols).agg(
+        F.percentile_approx("p", [i / bins for i in range(1, bins)], F.lit(20 * bins)).alias("_edges")
+    )
+    within = lambda test: F.size(F.filter("_edges", test))
     hist = (
-        df.withColumn("_bin", b)
+        df.join(F.broadcast(edges), list(group_cols))  # one row for each group
+        .withColumn("_bin", within(lambda e: e < F.col("p")) + within(lambda e: e <= F.col("p")))
         .groupBy(*group_cols, "_bin")
         .agg(
             F.sum(F.col("label").cast("long")).alias("pos"),
             F.sum((1 - F.col("label")).cast("long")).alias("neg"),
         )
     )
-    cum = running_sums(hist, group_cols, "_bin", ["pos", "neg"], F.col("_bin") / F.lit(float(bins)))
+    cum = running_sums(hist, group_cols, "_bin", ["pos", "neg"], F.col("_bin") / F.lit(2.0 * bins))
     contrib = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") / 2.0)
     agg = cum.groupBy(*group_cols).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(contrib).alias("_s")

@@ -21,10 +21,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyalert.operators.encoding import PopulationScaler
+from earlyalert.session import scratch_path
 
 FEATURES = "features"
 WEIGHT = "weight"
@@ -60,29 +61,43 @@ def with_weights(df: DataFrame, weights: dict[int, float], label_col: str = "lab
 ROWS_PER_TRAINING_PARTITION = 100_000
 
 
-def stable_partitioning(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """Hash-partition by ``key`` into partitions sized by row count, sorted within partitions.
+def _training_partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or max(1, -(-df.count() // ROWS_PER_TRAINING_PARTITION))
+
+
+def stable_partitioning(df: DataFrame, key: str = "row_id", partitions: int | None = None) -> DataFrame:
+    """Hash-partition by ``key``, sorted within partitions.
 
     Seeded MLlib ensembles depend on row placement; a fixed partitioning of
-    the training rows makes a fit repeatable for the same input.  The
-    partition count grows with the data (one per ``ROWS_PER_TRAINING_PARTITION``
-    rows, at most ``spark.sql.shuffle.partitions``).
+    the training rows makes a fit repeatable for the same input, whatever the
+    session's settings.  Without ``partitions`` there is one for every
+    ``ROWS_PER_TRAINING_PARTITION`` rows.
     """
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = df.count()
-    n = max(1, min(cap, -(-rows // ROWS_PER_TRAINING_PARTITION)))
-    return df.repartition(n, key).sortWithinPartitions(key)
+    return df.repartition(_training_partitions(df, partitions), key).sortWithinPartitions(key)
 
 
-def sized_partitions(df: DataFrame) -> DataFrame:
-    """Repartition training rows to one partition per ``ROWS_PER_TRAINING_PARTITION`` rows.
+def sized_partitions(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Repartition training rows as :func:`stable_partitioning` does, in no fixed order.
 
     For fits whose result does not depend on row placement (convex
     objectives), so no key is needed.
     """
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = df.count()
-    return df.repartition(max(1, min(cap, -(-rows // ROWS_PER_TRAINING_PARTITION))))
+    return df.repartition(_training_partitions(df, partitions))
+
+
+def mean_split_gains(trees, n_features: int) -> list[float]:
+    """Mean gain of the splits on each feature over all trees of a fitted ensemble, scaled to sum to 1.
+
+    The gains stand in the node table that a model is saved with.
+    """
+    spark = SparkSession.active()
+    path = scratch_path(spark, "ensemble")
+    trees.save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
+    per_feature = nodes.groupBy("split.featureIndex").agg(F.avg("gain").alias("gain")).collect()
+    gains = {r["featureIndex"]: r["gain"] for r in per_feature}
+    total = sum(gains.values()) or 1.0
+    return [gains.get(i, 0.0) / total for i in range(n_features)]
 
 
 def probability_of_one(scored: DataFrame, prob_col: str = "probability") -> DataFrame:

@@ -47,6 +47,8 @@ def quantile_buckets(df: DataFrame, order_col: str, n_buckets: int = QUANTILE_BU
     probs = [i / n_buckets for i in range(1, n_buckets)]
     qs = df.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets))
     inner = sorted({float(q) for q in qs if q is not None and q == q and abs(q) != float("inf")})
+    if not inner:  # no rows, or no finite value: one bucket holds them all
+        return df.withColumn(out_col, F.lit(0))
     splits = [float("-inf"), *inner, float("inf")]
     casted = df.withColumn("_q_in", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_q_in", outputCol="_q_out", handleInvalid="keep").transform(casted)

@@ -220,7 +220,7 @@ def class_weights(labelled: DataFrame, fixed: dict[int, float] = FIXED_CLASS_WEI
     counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n_class"))
     every = Window.partitionBy()
     n = F.sum("n_class").over(every)
-    n0 = F.sum(F.when(F.col("label") == 0, F.col("n_class"))).over(every)
+    n0 = F.sum(F.when(F.col("label") == 0, F.col("n_class")).otherwise(0)).over(every)
     n1 = F.sum(F.when(F.col("label") == 1, F.col("n_class"))).over(every)
     fixed_expr = F.lit(None).cast("double")
     for lab, w in sorted(fixed.items()):

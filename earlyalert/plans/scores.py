@@ -80,7 +80,7 @@ def youden_threshold(risk_scores: DataFrame, student_info: DataFrame) -> DataFra
     return M.youden_threshold(scored_outcomes(risk_scores, student_info), MODEL_DAY)
 
 
-def approx_roc_auc(risk_scores: DataFrame, student_info: DataFrame, bins: int = 1 << 16) -> DataFrame:
+def approx_roc_auc(risk_scores: DataFrame, student_info: DataFrame, bins: int = 250) -> DataFrame:
     """Histogram-based ROC-AUC per model and day, for very large score tables."""
     return M.approx_roc_auc(scored_outcomes(risk_scores, student_info), MODEL_DAY, bins)
 

@@ -110,9 +110,7 @@ def boosting_workflow(
         )
     )
     rows.unpersist()
-    importances = ML.ranked_values(
-        rows.sparkSession, features, model.stages[-1].featureImportances.toArray().tolist()
-    )
+    importances = ML.ranked_values(rows.sparkSession, features, ML.mean_split_gains(model.stages[-1], len(features)))
     auc = M.roc_auc(pred)
     return WorkflowResult(pred, _report(pred), {"importances": importances, "roc_auc": auc}, model)
 
@@ -392,12 +390,15 @@ def permutation_importance(
     )
 
 
-def compare_workflows(results: dict[str, WorkflowResult], top_tables: dict[str, str]) -> DataFrame:
+def compare_workflows(
+    results: dict[str, WorkflowResult], top_tables: dict[str, str], untrained: dict[str, str] | None = None
+) -> DataFrame:
     """Accuracy, fail recall, ROC-AUC and top feature of each trained workflow, one row per model.
 
     ``top_tables`` names, per model, the ranked table (rank, feature, ...) whose
     rank-1 feature is reported; a model without one reports null.  A model
-    whose predictions carry no score ``p`` reports a null AUC.
+    whose predictions carry no score ``p`` reports a null AUC.  ``untrained``
+    maps models that could not be trained to the reason; their figures are null.
     """
     parts = []
     for name, res in results.items():
@@ -428,4 +429,6 @@ def compare_workflows(results: dict[str, WorkflowResult], top_tables: dict[str,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    out = out.withColumn("reason", F.lit(None).cast("string"))
+    missing = out.sparkSession.createDataFrame(list((untrained or {}).items()), "model string, reason string")
+    return out.unionByName(missing, allowMissingColumns=True)

@@ -39,7 +39,7 @@ def ingest_table(
     )
     if out_dir:
         flagged.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/{table}")
-        flagged = spark.read.parquet(f"{out_dir}/{table}")
+        flagged = spark.read.schema(flagged.schema).parquet(f"{out_dir}/{table}")
     return flagged.agg(
         F.lit(table).alias("table_name"),
         F.count(F.lit(1)).alias("rows_in"),

@@ -92,3 +92,9 @@ def test_dbscan_workflow_predictions_follow_clusters(spark, sf001):
     for r in pred:
         by_cluster.setdefault(r.cluster, set()).add(r.prediction)
     assert all(len(v) == 1 for v in by_cluster.values())
+
+
+def test_long_chain_is_one_cluster(spark):
+    points = spark.range(1000).selectExpr("id as pid", "1L as m", "double(id) as x", "0.0D as y")
+    rows = dbscan(points, ["x", "y"], eps=1.1, min_samples=2, order_col="pid").collect()
+    assert {(r.is_core, r.cluster) for r in rows} == {(1, 0)} and len(rows) == 1000

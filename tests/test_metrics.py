@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from earlyalert import jobs
@@ -122,3 +123,14 @@ def test_auc_and_curve_with_crowded_scores(spark):
     assert abs(M.roc_auc(df).collect()[0].auc - expected) < 1e-12
     curve = M.roc_curve(df).collect()
     assert max(r.fpr for r in curve) == 1.0 and max(r.tpr for r in curve) == 1.0
+
+
+def test_no_scores_give_no_rows(spark):
+    empty = spark.createDataFrame([], "g int, p double, label int")
+    for metric in (M.roc_auc, M.roc_curve, M.youden_threshold, M.approx_roc_auc):
+        assert metric(empty, ["g"]).collect() == []
+
+
+def test_approximate_auc_tells_crowded_scores_apart(spark):
+    df = spark.range(4000).selectExpr("int(id % 2) as label", "0.5D + (id % 2) * 1e-7 + id * 1e-12 as p")
+    assert M.approx_roc_auc(df).first()["auc_approx"] == pytest.approx(1.0, abs=0.005)

@@ -7,6 +7,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from earlyalert import jobs
+from earlyalert.operators import models as ML
 from earlyalert.plans import preparation as prep
 from earlyalert.plans import workflows as wf
 from earlyalert.sources.tables import CourseTables
@@ -85,3 +87,20 @@ def test_early_warning_scores_every_later_student(spark, sf001):
     later = t.student_info.where("code_module='FFF' AND code_presentation='2014J'").select("id_student")
     assert len(ids) == len(set(ids))
     assert set(ids) >= {r.id_student for r in later.collect()}
+
+
+def test_mean_split_gains_of_one_tree(spark):
+    # made-up rows: x0 alone decides the label, so the only split is on it
+    df = spark.range(40).selectExpr("double(id % 2) as x0", "double(id % 5) as x1", "double(id % 2) as label", "1.0D as weight", "id as row_id")
+    model = ML.boosting_pipeline(["x0", "x1"], 1, 3, 0.1, 1.0, 1.0, 1).fit(df)
+    assert ML.mean_split_gains(model.stages[-1], 2) == [1.0, 0.0]
+
+
+def test_fitted_results_follow_their_input(spark, scratch_dir):
+    folder = f"{scratch_dir}/changing"
+    fits = []
+    fit = lambda tables: fits.append(1) or len(fits)
+    spark.range(3).write.parquet(f"{folder}/rows.parquet")
+    assert [jobs._fitted(spark, folder, "x", fit) for _ in range(2)] == [1, 1]
+    spark.range(4).write.mode("overwrite").parquet(f"{folder}/rows.parquet")
+    assert jobs._fitted(spark, folder, "x", fit) == 2
