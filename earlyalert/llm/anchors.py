@@ -29,22 +29,29 @@ _RUN_FIELDS = [pa.field("at", pa.int32()), pa.field("n", pa.int32()), pa.field("
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Hash of pairs; the order counts."""
-    z = (a ^ (a >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + b
-    z = (z ^ (z >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return z ^ (z >> np.uint64(31))
-
-
-def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every ``size`` neighbours, from hashes of 1, 2, 4, ... neighbours."""
-    n = len(hashes) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    level, width, offset, out = hashes, 1, 0, np.zeros(n, np.uint64)
+    z = a >> np.uint64(32)
+    z ^= a
+    z *= np.uint64(0xD6E8FEB86659FD93)
+    z += b
+    shifted = z >> np.uint64(29)
+    z ^= shifted
+    z *= np.uint64(0xBF58476D1CE4E5B9)
+    np.right_shift(z, np.uint64(31), out=shifted)
+    z ^= shifted
+    return z
+
+
+def rolling(hashes: np.ndarray, *sizes: int) -> list[np.ndarray]:
+    """For each of ``sizes``, the hash of every so many neighbours, from hashes of 1, 2, 4, ... neighbours."""
+    out = [np.zeros(max(0, len(hashes) - size + 1), np.uint64) for size in sizes]
+    offsets = [0] * len(sizes)
+    level, width = hashes, 1
     while True:
-        if size & width:
-            out = mixed(out, level[offset : offset + n])
-            offset += width
-        if 2 * width > size:
+        for i, size in enumerate(sizes):
+            if size & width and len(out[i]):
+                out[i] = mixed(out[i], level[offsets[i] : offsets[i] + len(out[i])])
+                offsets[i] += width
+        if 2 * width > min(max(sizes), len(hashes)):
             return out
         level, width = mixed(level[:-width], level[width:]), 2 * width
 
@@ -56,10 +63,9 @@ def runs(hashes: np.ndarray, window: int, piece: int) -> tuple[np.ndarray, ...]:
     windows hold.  A run has at most ``window - piece + 1`` windows, so its
     first and its last window cover it.
     """
-    whole = rolling(hashes, window)
+    whole, pieces = rolling(hashes, window, piece)
     if not len(whole):
         return tuple(np.zeros(0, t) for t in (np.int32, np.int32, np.int64, np.int64))
-    pieces = rolling(hashes, piece)
     span = window - piece + 1
     anchor = np.empty(len(whole), np.int64)
     for first in range(0, len(whole), _CHUNK):

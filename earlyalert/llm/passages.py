@@ -52,7 +52,7 @@ def _extensions(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 64):
             for text, found in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                whole = rolling(word_hashes(text)[1], window).view(np.int64)
+                whole = rolling(word_hashes(text)[1], window)[0].view(np.int64)
                 sizes = np.array([f["n"] for f in found])
                 offsets = np.concatenate([np.arange(n) for n in sizes])
                 starts = np.repeat([f["at"] for f in found], sizes) + offsets

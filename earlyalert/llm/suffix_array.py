@@ -33,7 +33,13 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
     text = np.frombuffer(data, np.uint8)
     n = len(text)
     smaller = smaller_than_successor(text)
-    direct = np.flatnonzero(smaller).tolist()
+    direct = np.flatnonzero(smaller)
+    # a first rough order by eight bytes, which the full sort then takes up
+    padded = np.frombuffer(data + bytes(8), np.uint8)
+    heads = np.zeros(len(direct), np.uint64)
+    for k in range(8):
+        heads = heads << np.uint64(8) | padded[direct + k]
+    direct = direct[np.argsort(heads, kind="stable")].tolist()
     direct.sort(key=lambda i: data[i : i + depth])
     direct = np.array(direct, np.int64)
 
