@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlyalert.session import store
+
 # Value patterns by kind, in the order in which equal positions are listed.
 ASSIGN = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -129,10 +131,10 @@ def find_secrets(
         F.col(owner_column).cast("string").alias("owner"),
         candidates(F.coalesce(text_column, F.lit(""))).alias("found"),
     )
-    hashed = rows.withColumn(
-        "found",
-        F.transform(beside_base(F.col("found")), lambda s: F.struct(s["start"], s["kind"], s["end"], F.sha2(s["value"], 256).alias("hash"))),
+    hashes = F.transform(
+        beside_base(F.col("found")), lambda s: F.struct(s["start"], s["kind"], s["end"], F.sha2(s["value"], 256).alias("hash"))
     )
+    hashed = store(rows.withColumn("found", hashes), "secrets")  # texts are searched once
     # one row for each value, owner and repository before anything is counted
     spread = (
         hashed.select(F.explode("found.hash").alias("hash"), "owner", "repository").distinct()
