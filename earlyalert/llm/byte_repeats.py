@@ -80,7 +80,7 @@ def repeated_starts(pieces: list[bytes], copies: np.ndarray, length: int) -> lis
     sizes = np.array([len(p) for p in pieces])
     begins = np.cumsum(sizes) - sizes
     order = suffix_array(data, length)
-    piece = np.searchsorted(begins, order, side="right") - 1
+    piece = np.repeat(np.arange(len(sizes)), sizes)[order]
     inside = order - begins[piece] + length <= sizes[piece]  # no string runs on into the next piece
     order, piece = order[inside], piece[inside]
     equal = common_prefix_reaches(data, order[:-1], order[1:], length)

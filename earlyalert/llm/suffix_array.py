@@ -17,11 +17,12 @@ import numpy as np
 def smaller_than_successor(text: np.ndarray) -> np.ndarray:
     """For every suffix, whether it is smaller than the suffix one byte later; the last one is not."""
     n = len(text)
-    change = np.flatnonzero(text[1:] != text[:-1])
+    changes = text[1:] != text[:-1]
+    change = np.flatnonzero(changes)
     smaller = np.zeros(n, bool)
     if len(change):
         # within a run of one byte, the byte after the run decides
-        following = np.searchsorted(change, np.arange(n))
+        following = np.concatenate(([0], np.cumsum(changes)))
         known = following < len(change)
         at = change[following[known]]
         smaller[known] = text[at] < text[at + 1]
