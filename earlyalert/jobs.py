@@ -147,6 +147,18 @@ def top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return eng.top_sites(t.student_vle, t.vle)
 
 
+def site_type_share_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of early clicks per activity type for each final result, per presentation."""
+    t = _t(spark, data_dir)
+    return eng.site_type_share_by_outcome(t.student_vle, t.vle, t.student_info)
+
+
+def withdrawal_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolled, leaving and remaining students per presentation and course week."""
+    t = _t(spark, data_dir)
+    return eng.withdrawal_timeline(t.courses, t.student_registration)
+
+
 def enrolment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed row per enrolment with registration features."""
     t = _t(spark, data_dir)
@@ -242,6 +254,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.model_comparison(*_scores(spark, data_dir))
 
 
+def score_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged, rightly flagged and wrongly flagged shares per demographic group."""
+    return sc.score_rates_by_group(*_scores(spark, data_dir))
+
+
 def latest_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current exported score per model and enrolment."""
     return sc.latest_scores(_t(spark, data_dir).risk_scores)

@@ -292,3 +292,69 @@ def weekly_engagement(student_vle: DataFrame, cutoff: int = EARLY_CUTOFF_DAY) ->
             F.count_distinct("date").alias("active_days"),
         )
     )
+
+
+def site_type_share_by_outcome(
+    student_vle: DataFrame, vle: DataFrame, student_info: DataFrame, cutoff: int = EARLY_CUTOFF_DAY
+) -> DataFrame:
+    """Share of early clicks per activity type for each final result of a presentation.
+
+    Clicks of unknown enrolments are left out.  Clicks on sites missing from
+    the catalogue count in the divisor only.  The click log is summed per
+    enrolment and site before any join, and per site before the shares.
+    """
+    sites = vle.select("id_site", "activity_type")
+    require_unique(sites, ["id_site"], "vle")
+    per_student = _early_clicks(student_vle, cutoff).groupBy(*ENROLMENT_KEY, "id_site").agg(
+        F.sum("sum_click").alias("clicks")
+    )
+    results = student_info.select(*ENROLMENT_KEY, "final_result")
+    outcome = [*PRESENTATION, "final_result"]
+    per_site = lookup(per_student, results, ENROLMENT_KEY, "inner").groupBy(*outcome, "id_site").agg(
+        F.sum("clicks").alias("clicks")
+    )
+    listed = sites.withColumn("listed", F.lit(True))
+    per_type = lookup(per_site, listed, "id_site").groupBy(*outcome, "activity_type", "listed").agg(
+        F.sum("clicks").alias("clicks")
+    )
+    total = F.sum("clicks").over(Window.partitionBy(*outcome))
+    return (
+        per_type.withColumn("share", F.when(total != 0, F.col("clicks") / total))
+        .where("listed")
+        .select(*outcome, "activity_type", "clicks", "share")
+    )
+
+
+def withdrawal_timeline(courses: DataFrame, student_registration: DataFrame) -> DataFrame:
+    """Enrolled, leaving and remaining students per presentation and course week.
+
+    Week w covers days 7w to 7w + 6.  Who left before day 0 is not enrolled in
+    week 0 but counts in the divisor of ``retained_share``.  Registrations are
+    counted per leaving week first, so the running sums see a few dozen rows a
+    presentation.
+    """
+    last_week = F.floor((F.col("module_presentation_length") - 1) / 7).cast("int")
+    weeks = courses.where("module_presentation_length >= 1").select(
+        *PRESENTATION, F.explode(F.sequence(F.lit(0), last_week)).alias("week")
+    )
+    week_left = F.greatest(F.floor(F.col("date_unregistration") / 7).cast("int"), F.lit(-1))
+    leaving = student_registration.groupBy(
+        *PRESENTATION, F.when(F.col("date_unregistration").isNotNull(), week_left).alias("week")
+    ).agg(F.count(F.lit(1)).alias("left_in_week"))
+    totals = leaving.groupBy(*PRESENTATION).agg(
+        F.sum("left_in_week").alias("all"),
+        F.sum(F.when(F.col("week") == -1, F.col("left_in_week")).otherwise(0)).alias("left_before"),
+    )
+    none = F.lit(0).cast("long")
+    rows = weeks.join(leaving, [*PRESENTATION, "week"], "left").join(totals, PRESENTATION, "left").select(
+        *PRESENTATION, "week", *[F.coalesce(c, none).alias(c) for c in ("left_in_week", "all", "left_before")]
+    )
+    so_far = F.sum("left_in_week").over(Window.partitionBy(*PRESENTATION).orderBy("week"))
+    remaining = F.col("all") - F.col("left_before") - so_far
+    return rows.select(
+        *PRESENTATION,
+        "week",
+        (remaining + F.col("left_in_week")).alias("enrolled"),
+        "left_in_week",
+        F.when(F.col("all") > 0, remaining / F.col("all")).alias("retained_share"),
+    )

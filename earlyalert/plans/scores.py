@@ -178,3 +178,48 @@ def at_risk_list(
     return flagged.join(info, ENROLMENT_KEY, "inner").select(
         *ENROLMENT_KEY, "p", "region", "imd_band", "age_band", "disability"
     )
+
+
+GROUP_ATTRIBUTES = ["gender", "region", "highest_education", "imd_band", "age_band", "disability"]
+
+
+def score_rates_by_group(
+    risk_scores: DataFrame, student_info: DataFrame, threshold: float = REPORT_THRESHOLD
+) -> DataFrame:
+    """How often each demographic group is flagged, rightly and wrongly, per model and scoring day.
+
+    ``tpr`` is the flagged share of a group's failing rows and ``fpr`` that of
+    its other rows; a rate without rows is null.  A missing deprivation band
+    is a group of its own, and both spellings of the 10-20% band are one.
+    Rows are counted per combination of attributes before each attribute gets
+    its own row.
+    """
+    band = F.coalesce(F.when(F.col("imd_band") == "10-20", "10-20%").otherwise(F.col("imd_band")), F.lit("missing"))
+    people = student_info.dropDuplicates(ENROLMENT_KEY).withColumn("imd_band", band)
+    rows = _with_prediction(scored_outcomes(risk_scores, student_info), threshold).join(
+        people.select(*ENROLMENT_KEY, *GROUP_ATTRIBUTES), ENROLMENT_KEY
+    )
+    combined = rows.groupBy(*MODEL_DAY, *GROUP_ATTRIBUTES, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    groups = F.explode(
+        F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group_value")) for a in GROUP_ATTRIBUTES])
+    )
+
+    def counted(condition: str):
+        return F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0))
+
+    counts = (
+        combined.select(*MODEL_DAY, groups.alias("g"), "label", "prediction", "n")
+        .groupBy(*MODEL_DAY, "g.attribute", "g.group_value")
+        .agg(
+            F.sum("n").alias("n"),
+            counted("label = 1").alias("fails"),
+            counted("prediction = 1").alias("flagged"),
+            counted("label = 1 and prediction = 1").alias("hits"),
+        )
+    )
+    others = F.col("n") - F.col("fails")
+    return counts.select(
+        *MODEL_DAY, "attribute", "group_value", "n", "fails", "flagged",
+        F.when(F.col("fails") > 0, F.col("hits") / F.col("fails")).alias("tpr"),
+        F.when(others > 0, (F.col("flagged") - F.col("hits")) / others).alias("fpr"),
+    )
