@@ -486,22 +486,30 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.raw_ingest(spark, data_dir)
 
 
-def streaming_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams FFF 2014J click rows and rescores touched students with the FFF 2013J model."""
+def live_risk_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams clicks and submissions of FFF 2014J and rescores each student they touch.
+
+    The model is that of ``early_warning_scoring``, fitted on FFF 2013J.
+    """
     from earlyalert.session import scratch_path
     from earlyalert.streaming import scoring
 
-    t = _t(spark, data_dir)
     model, numeric, categorical = _fitted(spark, data_dir, "early_warning_model", wf.fit_early_warning)
     out = scratch_path(spark, "risk-scoring")
     query = scoring.risk_scoring_stream(
-        spark, t, os.path.join(data_dir, "student_vle.parquet"), f"{out}/checkpoint", f"{out}/table",
+        spark, _t(spark, data_dir), os.path.join(data_dir, "student_vle.parquet"),
+        os.path.join(data_dir, "student_assessment.parquet"), f"{out}/checkpoint", f"{out}/table",
         model, numeric, categorical,
     )
     st.run_to_completion(query)
     return scoring.current_scores(spark, f"{out}/table")
 
 
+def streaming_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current risk of every FFF 2014J student after both streams: id_student, p, prediction."""
+    return live_risk_rescoring(spark, data_dir).select("id_student", "p", "prediction")
+
+
 def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, fail recall, ROC-AUC and top feature of every trained workflow."""
     from earlyalert.operators.smote import TooFewMinorityRows

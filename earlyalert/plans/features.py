@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlyalert.functions.columns import (
@@ -249,6 +249,36 @@ def behaviour_features_all_courses(
     )
 
 
+def enrolled_people(
+    student_info: DataFrame, student_registration: DataFrame, module: str, presentation: str
+) -> DataFrame:
+    """Withdrawal flag, demographics and label of a presentation's students, from either table."""
+    registered = _cohort(student_registration, module, presentation).select(
+        "id_student", has_withdrawn().alias("has_withdrawn")
+    )
+    described = _cohort(student_info, module, presentation).select(
+        "id_student",
+        *DEMOGRAPHIC_COLUMNS[:5],
+        "num_of_prev_attempts",
+        "studied_credits",
+        "disability",
+        label_at_risk().alias("label"),
+    )
+    return registered.join(described, "id_student", "full")
+
+
+def filled_people_columns() -> list[Column]:
+    """The columns of ``enrolled_people`` with 0 or 'missing' in place of nulls."""
+    return [
+        F.coalesce(F.col("has_withdrawn"), F.lit(0)).cast("int").alias("has_withdrawn"),
+        *[F.coalesce(F.col(c), F.lit("missing")).alias(c) for c in DEMOGRAPHIC_COLUMNS[:5]],
+        F.coalesce(F.col("num_of_prev_attempts"), F.lit(0)).cast("int").alias("num_of_prev_attempts"),
+        F.coalesce(F.col("studied_credits"), F.lit(0)).cast("int").alias("studied_credits"),
+        F.coalesce(F.col("disability"), F.lit("missing")).alias("disability"),
+        F.coalesce(F.col("label"), F.lit(0)).cast("int").alias("label"),
+    ]
+
+
 def profile_features(
     student_info: DataFrame,
     student_registration: DataFrame,
@@ -307,22 +337,8 @@ def profile_features(
             for t in atypes
         ],
     )
-    reg_part = _cohort(student_registration, module, presentation).select(
-        "id_student", has_withdrawn().alias("has_withdrawn")
-    )
-    info_part = _cohort(student_info, module, presentation).select(
-        "id_student",
-        *DEMOGRAPHIC_COLUMNS[:5],
-        "num_of_prev_attempts",
-        "studied_credits",
-        "disability",
-        label_at_risk().alias("label"),
-    )
-    joined = (
-        click_part.join(score_part, "id_student", "full")
-        .join(reg_part, "id_student", "full")
-        .join(info_part, "id_student", "full")
-    )
+    people = enrolled_people(student_info, student_registration, module, presentation)
+    joined = click_part.join(score_part, "id_student", "full").join(people, "id_student", "full")
     score_cols = [f"score_mean_{t}" for t in atypes]
     attempt_cols = [f"attempts_{t}" for t in atypes]
     return joined.select(
@@ -330,12 +346,7 @@ def profile_features(
         *[F.coalesce(F.col(t), F.lit(0).cast("long")).alias(t) for t in types],
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in score_cols],
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in attempt_cols],
-        F.coalesce(F.col("has_withdrawn"), F.lit(0)).cast("int").alias("has_withdrawn"),
-        *[F.coalesce(F.col(c), F.lit("missing")).alias(c) for c in DEMOGRAPHIC_COLUMNS[:5]],
-        F.coalesce(F.col("num_of_prev_attempts"), F.lit(0)).cast("int").alias("num_of_prev_attempts"),
-        F.coalesce(F.col("studied_credits"), F.lit(0)).cast("int").alias("studied_credits"),
-        F.coalesce(F.col("disability"), F.lit("missing")).alias("disability"),
-        F.coalesce(F.col("label"), F.lit(0)).cast("int").alias("label"),
+        *filled_people_columns(),
     )
 
 

@@ -31,9 +31,11 @@ from earlyalert.sources.tables import SCHEMAS
 PRESENTATION_DAY = ["code_module", "code_presentation", "date"]
 
 
-def click_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the click log from ``source``: a folder of Parquet files, or one file in a folder."""
-    reader = spark.readStream.schema(SCHEMAS["student_vle"])
+def table_stream(
+    spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a course table from ``source``: a folder of Parquet files, or one file in a folder."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source.endswith(".parquet") and not os.path.isdir(source):
@@ -42,6 +44,11 @@ def click_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
+def click_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the click log."""
+    return table_stream(spark, source, "student_vle", max_files_per_trigger)
+
+
 def _batch_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")

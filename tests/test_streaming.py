@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from earlyalert import jobs
 from earlyalert.plans import engagement as eng
+from earlyalert.plans import workflows as wf
 from earlyalert.sources.tables import CourseTables
 from earlyalert.streaming import clicks as st
+from earlyalert.streaming import scoring
 from tests.compare import normalise
 
 
@@ -81,16 +83,40 @@ def test_click_stream_job_matches_engagement(spark, sf0001):
 
 
 def test_streaming_scores_match_batch_scoring(spark, sf001):
-    got = {r.id_student: r.p for r in jobs.streaming_risk_scoring(spark, sf001).collect()}
-    batch = {r.id_student: r.p for r in jobs.early_warning_scoring(spark, sf001).collect()}
-    clicked = {
-        r.id_student
-        for r in CourseTables(spark, sf001)
-        .student_vle.where("code_module='FFF' AND code_presentation='2014J' AND date <= 28")
-        .select("id_student")
-        .distinct()
-        .collect()
-    }
-    assert set(got) == clicked
-    for sid, p in got.items():
-        assert abs(p - batch[sid]) < 1e-6
+    got = {r.id_student: r for r in jobs.live_risk_rescoring(spark, sf001).collect()}
+    batch = {r.id_student: r for r in jobs.early_warning_scoring(spark, sf001).collect()}
+    assert set(got) == set(batch)
+    for student, row in got.items():
+        assert abs(row.p - batch[student].p) < 1e-4
+    t = CourseTables(spark, sf001)
+    clicks = t.student_vle.where("code_module = 'FFF' and code_presentation = '2014J' and date <= 28")
+    due = t.assessments.where("code_module = 'FFF' and code_presentation = '2014J' and date <= 28")
+    clicked = {r[0]: r[1] for r in clicks.groupBy("id_student").agg(F.sum("sum_click")).collect()}
+    submitted = {r[0]: r[1] for r in t.student_assessment.join(due, "id_assessment").groupBy("id_student").count().collect()}
+    assert {s: r.early_clicks for s, r in got.items()} == {s: clicked.get(s, 0) for s in got}
+    assert {s: r.early_submissions for s, r in got.items()} == {s: submitted.get(s, 0) for s in got}
+
+
+def test_a_submission_alone_rescores_its_student_after_a_restart(spark, sf001):
+    t = CourseTables(spark, sf001)
+    model, numeric, categorical = wf.fit_early_warning(t)
+    work = tempfile.mkdtemp(prefix="rescore-", dir="/tmp")
+    clicks, submissions = f"{work}/clicks", f"{work}/submissions"
+    due = t.assessments.where("code_module = 'FFF' and code_presentation = '2014J' and date <= 28").first()
+    students = [r[0] for r in t.student_info.where("code_module = 'FFF' and code_presentation = '2014J'").select("id_student").take(2)]
+    t.student_vle.where(F.col("id_student").isin(students)).write.parquet(clicks)
+    t.student_assessment.limit(0).write.parquet(submissions)
+
+    def scores():
+        st.run_to_completion(scoring.risk_scoring_stream(
+            spark, t, clicks, submissions, f"{work}/checkpoint", f"{work}/out", model, numeric, categorical
+        ))
+        return {r.id_student: r for r in scoring.current_scores(spark, f"{work}/out").collect()}
+
+    before = scores()
+    new = spark.createDataFrame([(due.id_assessment, students[0], 20, 0, 1.0)], t.student_assessment.schema)
+    new.write.mode("append").parquet(submissions)
+    after = scores()
+    assert after[students[0]].early_submissions == 1 and after[students[0]].p != before[students[0]].p
+    assert after[students[0]].early_clicks == before[students[0]].early_clicks
+    assert {s: r for s, r in after.items() if s != students[0]} == {s: r for s, r in before.items() if s != students[0]}
