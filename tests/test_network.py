@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from earlyalert.operators.mlp import fit_network, init_params, loss_and_grads
+from earlyalert.operators.mlp import TrainState, adam_step, fit_network, init_params, loss_and_grads
 from earlyalert.plans.workflows import permutation_importance
 
 
@@ -44,6 +44,32 @@ def test_network_learns_a_planted_signal(spark):
     assert acc > 0.85
 
 
+def test_one_task_equals_training_in_sequence(spark):
+    """Adam over the same batches, row by row order included, gives the same weights."""
+    rng = np.random.default_rng(11)
+    x, y = rng.normal(size=(50, 3)), rng.integers(0, 2, size=50)
+    rows = [(i, [float(v) for v in x[i]], int(y[i])) for i in range(50)]
+    df = spark.createDataFrame(rows, "k long, features array<double>, label int")
+    net = fit_network(df, hidden=(4,), epochs=2, batch=16, dropout=0.0, key_col="k", seed=3, tasks=1)
+    state = TrainState(init_params([3, 4, 2], 3))
+    for epoch in range(2):
+        order = [r.k for r in df.orderBy(F.xxhash64(F.lit(3), F.lit(epoch), "k")).collect()]
+        for start in range(0, 50, 16):
+            part = order[start : start + 16]
+            adam_step(state, loss_and_grads(state.params, x[part], y[part])[1], 1e-3)
+    for got, expected in zip(net.params, state.params, strict=True):
+        np.testing.assert_allclose(got, expected, atol=1e-12)
+
+
+def test_training_is_spread_over_tasks_and_repeats(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, [float(v) for v in rng.normal(size=3)], i % 2) for i in range(90)]
+    df = spark.createDataFrame(rows, "k long, features array<double>, label int")
+    first, again = (fit_network(d, hidden=(4,), epochs=2, key_col="k") for d in (df, df.repartition(5)))
+    for a, b in zip(first.params, again.params, strict=True):
+        np.testing.assert_allclose(a, b, atol=1e-12)
+
+
 def test_permutation_importance_of_unused_column_is_zero(spark):
     rng = np.random.default_rng(2)
     rows = [(i, float(rng.normal()), float(rng.normal()), int(i % 3 == 0)) for i in range(60)]
