@@ -390,6 +390,23 @@ def early_warning_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return wf.early_warning_scoring(_t(spark, data_dir))
 
 
+def risk_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contribution of every profile column to each FFF 2014J student's early-warning score."""
+    return wf.risk_score_reasons(
+        _t(spark, data_dir), *_fitted(spark, data_dir, "early_warning_model", wf.fit_early_warning)
+    )
+
+
+def early_signal_auc_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out ROC-AUC of the balanced forest at cutoff days 7, 14, 21 and 28."""
+    return wf.early_signal_auc_by_cutoff(_t(spark, data_dir))
+
+
+def cross_course_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the balanced forest on each module when trained on the others."""
+    return wf.cross_course_transfer(_t(spark, data_dir))
+
+
 # --- interaction rows: neighbours, oversampling, density clusters ------------------
 
 

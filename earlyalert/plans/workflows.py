@@ -23,7 +23,7 @@ from earlyalert.operators import metrics as M
 from earlyalert.operators import models as ML
 from earlyalert.plans import preparation as prep
 from earlyalert.plans.features import DEMOGRAPHIC_COLUMNS
-from earlyalert.session import cut_lineage
+from earlyalert.session import cut_lineage, store
 from earlyalert.sources.tables import CourseTables
 
 NON_FEATURES = ("row_id", "id_student", "label", "split", "code_module", "code_presentation")
@@ -53,6 +53,15 @@ def _report(pred: DataFrame) -> DataFrame:
     return M.classification_report(M.confusion_counts(rows, ["_all"]), ["_all"]).drop("_all")
 
 
+def fit_forest(train: DataFrame, features: list[str], num_trees: int = 150, max_depth: int = 8, seed: int = prep.SEED):
+    """Fit the class-balanced forest on rows with a ``row_id``; None when they lack a class."""
+    counts = ML.class_counts(train)
+    if len([k for k, n in counts.items() if n]) < 2:
+        return None
+    fit_rows = ML.stable_partitioning(ML.with_weights(train, ML.balanced_weights(counts)))
+    return ML.forest_pipeline(features, num_trees, max_depth, seed).fit(fit_rows)
+
+
 def forest_workflow(
     t: CourseTables,
     num_trees: int = 150,
@@ -66,9 +75,9 @@ def forest_workflow(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     features = feature_columns(rows)
     train = rows.where(F.col("split") == "train")
-    weights = ML.balanced_weights(ML.class_counts(train))
-    fit_rows = ML.stable_partitioning(ML.with_weights(train, weights))
-    model = ML.forest_pipeline(features, num_trees, max_depth, seed).fit(fit_rows)
+    model = fit_forest(train, features, num_trees, max_depth, seed)
+    if model is None:
+        raise ValueError("the training rows lack a class")
     scored = ML.probability_of_one(model.transform(rows.where(F.col("split") == "test")))
     pred = cut_lineage(
         scored.select(
@@ -82,6 +91,64 @@ def forest_workflow(
     return WorkflowResult(pred, _report(pred), {"importances": importances}, model)
 
 
+def _held_out_quality(model, test: DataFrame, threshold: float = 0.65) -> tuple[int, int, float | None, float | None]:
+    """(rows, fails, ROC-AUC, fail recall) of a forest on test rows; what cannot be measured is None."""
+    rows, fails = test.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if model is None or not fails:
+        return rows, fails, None, None
+    scored = cut_lineage(ML.probability_of_one(model.transform(test)).select("label", "p"))
+    recall = scored.where("label = 1").agg(F.avg(at_or_above("p", threshold))).first()[0]
+    return rows, fails, M.roc_auc(scored).first()["auc"] if fails < rows else None, recall
+
+
+def early_signal_auc_by_cutoff(
+    t: CourseTables, cutoffs: tuple[int, ...] = (7, 14, 21, 28), num_trees: int = 150, max_depth: int = 8, seed: int = prep.SEED
+) -> DataFrame:
+    """Hold-out ROC-AUC of the balanced forest trained with what is known at each cutoff day.
+
+    Registration dates after the cutoff count as unknown.  The split depends on
+    rows and labels only, so the test rows are the same at every cutoff.
+    """
+    out = []
+    for cutoff in cutoffs:
+        known = {c: F.when(F.col(c) <= cutoff, F.col(c)) for c in ("date_registration", "date_unregistration")}
+        rows = prep.behaviour_split(
+            t.student_info, t.student_registration.withColumns(known), t.student_vle, t.vle, t.student_assessment,
+            seed=seed, cutoff=cutoff,
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        train = rows.where(F.col("split") == "train")
+        model = fit_forest(train, feature_columns(rows), num_trees, max_depth, seed)
+        test_rows, test_fails, auc, _ = _held_out_quality(model, rows.where(F.col("split") == "test"))
+        out.append((cutoff, train.count(), test_rows, test_fails, auc))
+        rows.unpersist()
+    return t.spark.createDataFrame(out, "cutoff_day int, train_rows long, test_rows long, test_fails long, auc double")
+
+
+def cross_course_transfer(
+    t: CourseTables, num_trees: int = 150, max_depth: int = 8, threshold: float = 0.65, seed: int = prep.SEED
+) -> DataFrame:
+    """Quality of the balanced forest on each module when trained on the others.
+
+    Students of the held-out module are left out of its training rows.
+    """
+    from earlyalert.plans import features as feat
+
+    table = feat.behaviour_features_all_courses(
+        t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment
+    )
+    features = feature_columns(table)
+    rows = store(table.withColumn("row_id", F.xxhash64(*table.columns)), "all-courses")
+    out = []
+    for (module,) in rows.select("code_module").distinct().orderBy("code_module").collect():
+        test = rows.where(F.col("code_module") == module)
+        train = rows.where(F.col("code_module") != module).join(test.select("id_student").distinct(), "id_student", "left_anti")
+        model = fit_forest(train, features, num_trees, max_depth, seed)
+        out.append((module, train.count(), *_held_out_quality(model, test, threshold)))
+    return t.spark.createDataFrame(
+        out, "code_module string, train_rows long, test_rows long, test_fails long, auc double, fail_recall double"
+    )
+
+
 def boosting_workflow(
     t: CourseTables,
     rounds: int = 200,
@@ -257,6 +324,42 @@ def early_warning_scoring(
     return out
 
 
+def risk_score_reasons(
+    t: CourseTables, model, numeric: list[str], categorical: list[str], module: str = "FFF", presentation: str = "2014J"
+) -> DataFrame:
+    """How much every profile column raises or lowers each student's early-warning score.
+
+    ``contribution`` is coefficient times encoded value, summed over the
+    encoded features of a column; all of a student's contributions and the
+    model's intercept add up to the log-odds of ``p``.  Rank 1 raises it most.
+    """
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import Window
+
+    from earlyalert.plans import features as feat
+
+    profile = feat.profile_features(
+        t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment, t.assessments,
+        module, presentation,
+    )
+    scored = ML.probability_of_one(model.transform(align_profile(profile, numeric, categorical)))
+    coefficients = model.stages[-1].coefficients.toArray().tolist()
+    levels = [len(labels) for labels in model.stages[1].labelsArray]
+    parts, at = [], 0
+    for column, width in zip([*numeric, *categorical], [1] * len(numeric) + levels, strict=True):
+        total = F.lit(0.0)
+        for slot in range(at, at + width):
+            total = total + F.col("encoded")[slot] * F.lit(coefficients[slot])
+        parts.append(F.struct(F.lit(column).alias("feature"), total.alias("contribution")))
+        at += width
+    best_first = Window.partitionBy("id_student").orderBy(F.desc("contribution"), F.asc("feature"))
+    return (
+        scored.select("id_student", "p", vector_to_array(ML.FEATURES).alias("encoded"))
+        .select("id_student", "p", F.inline(F.array(*parts)))
+        .select("id_student", "feature", "contribution", F.row_number().over(best_first).alias("rank"), "p")
+    )
+
+
 def _profile_rows(t: CourseTables, seed: int = prep.SEED) -> DataFrame:
     return prep.profile_split(
         t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment,
