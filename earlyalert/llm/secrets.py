@@ -2,10 +2,11 @@
 
 Patterns find three kinds of secrets.  Long opaque tokens are further
 candidates: most are harmless, and what tells them apart is the corpus as a
-whole.  Every candidate value is hashed and counted over the distinct
-repositories and owners it occurs in.  A value that many owners share is a
-copied example; one that a single owner has, in varied characters, looks like a
-live credential.
+whole.  Every candidate value is hashed and counted over the distinct owners it
+occurs with.  A value that many owners share is a copied example; any other one
+in varied characters looks like a live credential, however often its owners
+repeat it.  A text that was copied as a whole does not make its opaque tokens
+examples, so for them equal texts count once.
 
 Everything runs as DataFrame expressions.
 """
@@ -34,8 +35,6 @@ KINDS = ("assign", "access", "hex", "opaque")
 ASSIGN_VALUE = 6
 # A value is a copied example from so many owners on.
 SHARED_OWNERS = 3
-# A single owner's value in more repositories than this is a template rather than a live credential.
-LIVE_REPOSITORIES = 20
 
 
 def matches(text: Column, pattern: str, groups: int = 0) -> Column:
@@ -110,44 +109,44 @@ def find_secrets(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    repository_column: str = "doc_id",
     owner_column: str = "source",
     shared_owners: int = SHARED_OWNERS,
-    live_repositories: int = LIVE_REPOSITORIES,
 ) -> DataFrame:
     """Secrets of every row, with how their values are spread over the corpus.
 
     Returns (doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_shared,
     n_live).  ``spans`` lists all findings as kind:start:end in code points, end
-    exclusive: those of the three patterns, and opaque tokens that look live.
-    ``n_shared`` of them have values that at least ``shared_owners`` owners use,
-    as examples do; ``n_live`` have values that belong to one owner and occur in
-    at most ``live_repositories`` repositories.  Null
-    counts as empty text, a null owner as an owner of its own.  Every input row
-    gives one row, whether or not its id repeats.
+    exclusive: those of the three patterns, and opaque tokens that fewer than
+    ``shared_owners`` owners use, where equal texts count as one text of one
+    owner.  ``n_shared`` findings of the three patterns have values that at least
+    ``shared_owners`` owners use, as examples do; the other ``n_live`` spans look
+    live.  Null counts as empty text, a null owner as an owner of its own.  Every
+    input row gives one row, whether or not its id repeats.
     """
     rows = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"), F.col(repository_column).cast("string").alias("repository"),
-        F.col(owner_column).cast("string").alias("owner"),
+        F.col(id_column).cast("long").alias("doc_id"), F.col(owner_column).cast("string").alias("owner"),
+        F.xxhash64(text_column).alias("text"),
         candidates(F.coalesce(text_column, F.lit(""))).alias("found"),
     )
     hashes = F.transform(
         beside_base(F.col("found")), lambda s: F.struct(s["start"], s["kind"], s["end"], F.sha2(s["value"], 256).alias("hash"))
     )
     hashed = store(rows.withColumn("found", hashes), "secrets")  # texts are searched once
-    # one row for each value, owner and repository before anything is counted
+    uses = hashed.select(F.explode(F.array_distinct("found.hash")).alias("hash"), "text", "owner")
+    # equal texts have one origin, whoever holds copies
+    origins = uses.groupBy("hash", "text").agg(F.min("owner").alias("owner"))
     spread = (
-        hashed.select(F.explode("found.hash").alias("hash"), "owner", "repository").distinct()
-        .groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-        .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+        uses.select("hash", "owner", F.lit(False).alias("origin"))
+        .union(origins.select("hash", "owner", F.lit(True))).distinct()
+        .groupBy("hash").agg(F.count_if(~F.col("origin")).alias("owners"), F.count_if("origin").alias("origins"))
     )
     some = hashed.where(F.size("found") > 0)
     judged = (
-        some.withColumn("group", F.struct("doc_id", "owner", "repository", "found"))
+        some.withColumn("group", F.struct("doc_id", "owner", "found"))
         .select("group", F.explode(F.array_distinct("found.hash")).alias("hash")).distinct()
         .join(spread, "hash")
         .groupBy("group").agg(
-            F.collect_set(F.when((F.col("owners") == 1) & (F.col("repositories") <= live_repositories), F.col("hash"))).alias("live"),
+            F.collect_set(F.when(F.col("origins") < shared_owners, F.col("hash"))).alias("live"),
             F.collect_set(F.when(F.col("owners") >= shared_owners, F.col("hash"))).alias("shared"),
         )
     )
@@ -160,14 +159,14 @@ def _report(rows: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     if judged is None:
         rows = rows.withColumns({"live": no_hash, "shared": no_hash})
     else:
-        key = F.struct("doc_id", "owner", "repository", "found")
+        key = F.struct("doc_id", "owner", "found")
         rows = rows.withColumn("group", key).join(judged, "group")
     base = F.filter("found", lambda s: s["kind"] < 3)
     spans = F.filter("found", lambda s: (s["kind"] < 3) | F.array_contains(F.col("live"), s["hash"]))
     count = lambda k: F.size(F.filter("found", lambda s: s["kind"] == k)).cast("long")
-    within = lambda name: F.size(F.filter(spans, lambda s: F.array_contains(F.col(name), s["hash"]))).cast("long")
+    n_shared = F.size(F.filter(base, lambda s: F.array_contains(F.col("shared"), s["hash"]))).cast("long")
     return rows.select(
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(joined(base), 256).alias("base_sha256"), joined(spans).alias("spans"),
-        within("shared").alias("n_shared"), within("live").alias("n_live"),
+        n_shared.alias("n_shared"), (F.size(spans) - n_shared).alias("n_live"),
     )
