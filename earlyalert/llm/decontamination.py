@@ -8,7 +8,9 @@ short and long items.  An item found this way counts as leaked only when its
 question and its answer both overlap with the passage, word for word.
 
 The index is held in memory by every task, so benchmarks are indexed in blocks
-of bounded size and the documents are searched once for each block.
+of bounded size and the documents are searched once for each block.  Word
+frequencies and lengths are those of the whole benchmark in every block, so
+scores do not depend on the blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlyalert.llm.text import slices
+from earlyalert.session import store
 
 WORDS = re.compile(r"\w+")
 K1, B = 1.2, 0.75
@@ -39,18 +42,25 @@ def words_of(text: str | None) -> list[str]:
 
 
 class BenchmarkIndex:
-    """BM25 postings with block maxima over items given as (item_id, question words, answer words)."""
+    """BM25 postings with block maxima over items given as (item_id, question words, answer words).
 
-    def __init__(self, items: list[tuple[object, list[str], list[str]]]):
+    ``whole`` describes the benchmark that the items are a part of: its number
+    of items, their mean and greatest length, and how many have each word.
+    """
+
+    def __init__(
+        self, items: list[tuple[object, list[str], list[str]]], whole: tuple[int, float, int, dict[str, int]] | None = None
+    ):
         self.items = [i for i in items if i[1] or i[2]]
         texts = [q + a for _, q, a in self.items]
-        self.longest = max(map(len, texts), default=0)
-        frequency = Counter(w for t in texts for w in set(t))
-        mean = sum(map(len, texts)) / max(1, len(texts))
+        total, mean, self.longest, frequency = whole or (
+            len(texts), sum(map(len, texts)) / max(1, len(texts)), max(map(len, texts), default=0),
+            Counter(w for t in texts for w in set(t)),
+        )
         self.postings: dict[str, tuple[list[int], list[float]]] = {}
         for number, text in enumerate(texts):
             impact = {
-                w: math.log(1 + (len(texts) - frequency[w] + 0.5) / (frequency[w] + 0.5))
+                w: math.log(1 + (total - frequency[w] + 0.5) / (frequency[w] + 0.5))
                 * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / mean))
                 for w, n in Counter(text).items()
             }
@@ -155,6 +165,16 @@ def leaks_in(text: str | None, index: BenchmarkIndex, threshold: float, min_over
     return found
 
 
+def _item_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length and distinct words of every item: (block, size, words)."""
+    for part in slices(batches):
+        texts = [words_of(q) + words_of(a) for q, a in zip(*(part.column(n).to_pylist() for n in ("question", "answer")), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("block"), pa.array(map(len, texts), pa.int64()), pa.array([list(set(t)) for t in texts], pa.list_(pa.string()))],
+            ["block", "size", "words"],
+        )
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -181,16 +201,29 @@ def benchmark_leaks(
     blocks = max(1, -(-items.count() // block_items))
     picked = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)).cast("int"))
+    if blocks > 1:
+        sized = store(items.mapInArrow(_item_words, "block int, size long, words array<string>"), "benchmark-items")
+        total, length, longest = sized.where("size > 0").agg(F.count(F.lit(1)), F.sum("size"), F.max("size")).first()
+        frequency = store(
+            sized.select("block", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("n"), F.collect_set("block").alias("blocks")),
+            "benchmark-words",
+        )
     found = None
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == block).collect()
+        whole = None
+        if blocks > 1 and total:
+            here = frequency.where(F.array_contains("blocks", F.lit(block))).select("word", "n")
+            whole = total, length / total, longest, dict(map(tuple, here.collect()))
+        rows = items.where(F.col("block") == block).drop("block").collect()
         entries = []
         for item_id, question, answer in sorted(rows, key=repr):
             first, second = words_of(question), words_of(answer)
             if answer_column is None:
                 first, second = first[: (len(first) + 1) // 2], first[(len(first) + 1) // 2 :]
             entries.append((item_id, first, second))
-        shared = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(entries))
+        shared = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(entries, whole))
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value

@@ -86,6 +86,19 @@ def test_leaks(spark):
     assert benchmark_leaks(docs.limit(0), bench).collect() == []
 
 
+def test_scores_do_not_depend_on_index_blocks(spark):
+    rng = random.Random(5)
+    items = [" ".join(f"w{int(rng.paretovariate(0.6)) % 90}" for _ in range(rng.randint(8, 40))) for _ in range(30)]
+    texts = [f"before {t} after" for t in items] + [" ".join(t.split()[:-2]) for t in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (99, None)], "item_id long, text string")
+    whole, parts = (
+        sorted(map(tuple, benchmark_leaks(docs, benchmark, min_overlap=0.5, block_items=n).collect())) for n in (100, 7)
+    )
+    assert len(whole) >= 30 and [r[:2] for r in parts] == [r[:2] for r in whole]
+    assert all(a == pytest.approx(b) for a, b in zip(parts, whole, strict=True))
+
+
 def test_close_gap_equals_brute_force():
     rng = random.Random(4)
     for _ in range(60):
