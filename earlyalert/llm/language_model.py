@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from earlyalert.llm.anchors import mixed
 from earlyalert.llm.ngram_trie import STEPS, NgramTrie, in_order
 from earlyalert.llm.text import lower_ascii, slices
-from earlyalert.session import store
+from earlyalert.session import shuffles_freed, store
 
 BLOCK_TOKENS = 1_000_000
 # Added to the count of every word; words never seen share one such count.
@@ -61,6 +61,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers)) | np.uint64(1)
         words, place = np.unique(hashes, return_inverse=True)
         tokens = place.astype(np.int32)[np.concatenate(texts)]
+        by_use = np.argsort(-np.bincount(tokens), kind="stable")  # small numbers for frequent words take less space
+        words, tokens = words[by_use], np.argsort(by_use).astype(np.int32)[tokens]
         row = (uuid.uuid4().hex, ids, training, [len(t) for t in texts], pack(tokens), pack(words))
         kinds = (pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary())
         names = ["block", "ids", "training", "sizes", "tokens", "words"]
@@ -129,7 +131,7 @@ def _asks(order: int, owners: int):
             some = [i for i, k in enumerate(keys) if len(k)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part.column(0)[0].as_py()] * len(some)), pa.array(some, pa.int32()),
-                 pa.array([pack(keys[i]) for i in some], pa.binary()), pa.array([pack(counts[i]) for i in some], pa.binary())],
+                 pa.array([pack(np.diff(keys[i], prepend=np.uint64(0))) for i in some], pa.binary()), pa.array([pack(counts[i]) for i in some], pa.binary())],
                 ["block", "owner", "keys", "counts"],
             )
 
@@ -138,7 +140,7 @@ def _asks(order: int, owners: int):
 
 def _answers(asks: pa.Table) -> pa.Table:
     """Total counts for every block that asked one owner, and how many known words the owner has."""
-    keys = [unpack(k, np.uint64) for k in asks["keys"].to_pylist()]
+    keys = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in asks["keys"].to_pylist()]
     counts = np.concatenate([unpack(c, np.int64) for c in asks["counts"].to_pylist()])
     distinct, slot = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.zeros(len(distinct), np.int64)
@@ -202,7 +204,7 @@ def _scores(order: int, tokens: int, words: int, strength: float):
 
 
 def language_model_scores(
-    docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 2,
+    docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 3,
     strength: float = 50.0,
 ) -> DataFrame:
     """Score every row by a model of the rows where ``training`` is true.
@@ -232,11 +234,12 @@ def language_model_scores(
     )
     number, tokens = blocks.select(F.count(F.lit(1)), F.coalesce(F.sum(sizes), F.lit(0))).first()
     owners = max(number, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    answers = store(
-        blocks.mapInArrow(_asks(order, owners), "block string, owner int, keys binary, counts binary")
-        .groupBy("owner").applyInArrow(_answers, "block string, owner int, totals binary, known_words long"),
-        "language-model-counts",
-    )
+    with shuffles_freed(docs.sparkSession):  # the n-grams take more space than all the rest
+        answers = store(
+            blocks.mapInArrow(_asks(order, owners), "block string, owner int, keys binary, counts binary")
+            .groupBy("owner").applyInArrow(_answers, "block string, owner int, totals binary, known_words long"),
+            "language-model-counts",
+        )
     words = answers.groupBy("owner").agg(F.max("known_words").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     gathered = answers.groupBy("block").agg(F.collect_list(F.struct("owner", "totals")).alias("answers"))
     return blocks.join(gathered, "block").mapInArrow(

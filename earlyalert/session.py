@@ -59,6 +59,22 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession):
+    """Let Spark delete the shuffle files of what is written in this block as soon as it is written.
+
+    Otherwise they stay on disk until the Spark driver collects its garbage.
+    The previous setting is restored on exit.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def wide_projections(spark: SparkSession):
     """Switch off Catalyst's constraint propagation while wide feature plans are built and run.

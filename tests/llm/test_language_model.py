@@ -82,6 +82,13 @@ def test_scores_equal_definition(spark, monkeypatch, order, block):
         assert abs(a[6] - b[6]) <= a[2] * order / STEPS
 
 
+def test_two_words_before_count_by_default(spark):
+    rows = [(i, "red then stop" if i % 2 else "green then go", True) for i in range(200)]
+    got = language_model_scores(spark.createDataFrame([(i, t, None, 0) for i, t, _ in rows], SCHEMA), F.lit(True)).collect()
+    want = {r[0]: r[-1] for r in by_hand(rows, 3, 50.0)}
+    assert all(abs(r.score - want[r.doc_id]) <= r.n_tokens * 3 / STEPS for r in got)
+
+
 def test_no_rows_and_no_training_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert language_model_scores(empty, F.lit(True)).collect() == []
