@@ -18,6 +18,7 @@ from earlyalert.llm.exact import exact_duplicates
 from earlyalert.llm.language_model import language_model_scores as score_texts
 from earlyalert.llm.mixing import mix
 from earlyalert.llm.passages import repeated_passages as find_repeated_passages
+from earlyalert.llm.quality import judge, sample_rows
 from earlyalert.llm.secrets import find_secrets
 from earlyalert.llm.simhash import near_duplicate_groups
 from earlyalert.llm.text import read_documents
@@ -101,3 +102,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the near-duplicate group it falls in."""
     return near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    docs = read_documents(spark, data_dir)
+    return judge(docs, sample_rows(docs)).drop("failed_rule")
