@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyalert.llm.byte_repeats import repeated_bytes as find_repeated_bytes
+from earlyalert.llm.collocations import collocations as find_collocations
 from earlyalert.llm.decontamination import benchmark_leaks
 from earlyalert.llm.exact import exact_duplicates
+from earlyalert.llm.hard_negatives import hard_negatives as find_hard_negatives
 from earlyalert.llm.language_model import language_model_scores as score_texts
 from earlyalert.llm.mixing import mix
 from earlyalert.llm.passages import repeated_passages as find_repeated_passages
@@ -108,3 +110,22 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether it passes the quality rules."""
     docs = read_documents(spark, data_dir)
     return judge(docs, sample_rows(docs)).drop("failed_rule")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language of the documents."""
+    return find_collocations(read_documents(spark, data_dir))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for one vector in fifty of the ``embeddings`` table.
+
+    Components are compared in steps of 1/256.  Vectors whose id is divisible by
+    7 take the next class, which stands for wrong labels.
+    """
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
+    steps = F.transform("embedding", lambda x: F.when(finite(x), F.floor(x.cast("double") * 256).cast("double")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    table = rows.select(F.col("vec_id").alias("id"), label.alias("label"), steps.alias("vector"))
+    return find_hard_negatives(table, F.col("id") % 50 == 0)
