@@ -25,7 +25,7 @@ from earlyalert.llm.secrets import find_secrets
 from earlyalert.llm.simhash import near_duplicate_groups
 from earlyalert.llm.text import read_documents
 from earlyalert.llm.token_counts import count_tokens
-from earlyalert.llm.toxicity import Lexicon, learn_lexicon, toxicity
+from earlyalert.llm.toxicity import Lexicon, learn_lexicon, sample_labels, toxicity
 from earlyalert.session import scratch_path
 
 
@@ -68,9 +68,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> Lexicon:
-    """Lexicon learnt from the labelled documents of four of five parts."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return learn_lexicon(docs.select("doc_id", "text").where(_part(5) != 0).join(labels, "doc_id"))
+    """Lexicon learnt from a sample of the labelled documents in four of five parts."""
+    labels = sample_labels(spark.read.parquet(f"{data_dir}/labels.parquet").where(_part(5) != 0))
+    return learn_lexicon(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

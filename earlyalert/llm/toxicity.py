@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlyalert.llm.text import slices
+from earlyalert.session import store
 
 # Letters of other scripts that look like Latin ones, and the letters they stand for.
 LOOKALIKES = str.maketrans("абеіјкмнорсԁтухѕνοαρτωι", "abeijkmhopcdtyxsvoaptwi")
@@ -39,6 +40,8 @@ _NOT_LETTERS = re.compile(r"[\W_]+")
 _OTHER_SCRIPT = re.compile("[\u0370-\u052f]")
 _STAND_IN = re.compile(r"[013457@$]")
 
+# Labelled texts that a lexicon is learnt from.
+SAMPLE_ROWS = 20_000
 # Lengths of the word beginnings that may enter the lexicon.
 SHORTEST, LONGEST = 4, 10
 
@@ -131,40 +134,51 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> tuple[flo
     return tuple(float(v) for v in w)
 
 
+def sample_labels(labels: DataFrame, label_column: str = "toxic", id_column: str = "doc_id", max_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Ids and labels of at most about ``max_rows`` labelled rows, chosen by a hash of the id.
+
+    One row for each id; of differing labels the greatest counts.  The result is
+    small enough to be sent to all executors, so that texts needn't be moved to
+    their labels.
+    """
+    known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
+    n = known.count()
+    draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(17)), F.lit(1 << 30))
+    drawn = known.where(draw < int((1 << 30) * min(1.0, max_rows / max(n, 1))))
+    return drawn.groupBy(id_column).agg(F.max(label_column).alias(label_column))
+
+
 def learn_lexicon(
     labelled: DataFrame,
     text_column: str = "text",
     label_column: str = "toxic",
-    id_column: str = "doc_id",
-    max_rows: int = 20_000,
     max_entries: int = 2_000,
     min_ratio: float = 8.0,
     min_texts: int = 4,
     exceptions: tuple[str, ...] = EXCEPTIONS,
 ) -> Lexicon:
-    """Learn a lexicon from rows with a 0/1 label.
+    """Learn a lexicon from rows with a 0/1 label, for example those of :func:`sample_labels`.
 
-    At most about ``max_rows`` labelled rows are used, chosen by a hash of the
-    id.  A word beginning enters when its rate in toxic texts is at least
+    A word beginning of at least four letters enters when its rate in toxic texts is at least
     ``min_ratio`` times its rate in others and it occurs in ``min_texts`` toxic
-    texts.  Of nested beginnings the longer one is kept if it accounts for nearly
+    texts; the ``max_entries`` most telling ones are used.  Of nested beginnings the longer one is kept if it accounts for nearly
     all toxic occurrences of the shorter one, else only if it is clearly more
-    telling.  Rows with a null label are ignored.  Without any
-    toxic row the lexicon is empty and all scores equal the base rate.
+    telling.  Rows with a null label are ignored.  Labels of one kind only, or
+    none, teach nothing: the lexicon is empty and every text scores low.
     """
-    rows = labelled.where(F.col(label_column).isNotNull()).select(
-        F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"),
-        F.pmod(F.xxhash64(F.col(id_column), F.lit(17)), F.lit(1 << 30)).alias("draw"),
+    sample = store(
+        labelled.where(F.col(label_column).isNotNull())
+        .select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")),
+        "labelled-texts",
     )
-    n = rows.count()
-    sample = rows.where(F.col("draw") < int((1 << 30) * min(1.0, max_rows / max(n, 1)))).select("text", "label")
+    kinds = sample.select("label").distinct().limit(2).count()
+    if kinds < 2:
+        return Lexicon({}, exceptions)
     counts = (
         sample.mapInArrow(_beginnings, "entry string, toxic long, clean long, texts long")
         .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum("texts").alias("texts"))
     )
     totals = counts.where("entry = ''").first()
-    if totals is None:
-        return Lexicon({}, exceptions, (0.0, 0.0, 0.0))
     prior = (totals["toxic"] + 1) / (totals["clean"] + 1)
     ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) / prior
     entries = (
