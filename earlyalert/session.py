@@ -59,6 +59,31 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stored tables that can be deleted as soon as later ones are stored.
+
+    Only folders that this object wrote itself are ever deleted.
+    """
+
+    def __init__(self) -> None:
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """As :func:`store`, and remember where."""
+        path = scratch_path(df.sparkSession, name)
+        df.write.parquet(path)
+        table = df.sparkSession.read.schema(df.schema).parquet(path)
+        self._paths[id(table)] = table, path
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Delete tables made by :meth:`store`.  Nothing that still reads them may run later."""
+        for table in tables:
+            _, path = self._paths.pop(id(table))
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession):
     """Let Spark delete the shuffle files of what is written in this block as soon as it is written.

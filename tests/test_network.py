@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from earlyalert.operators.mlp import TrainState, adam_step, fit_network, init_params, loss_and_grads
+from earlyalert.functions.random import uniform01
+from earlyalert.operators.mlp import (
+    TrainState, adam_step, dropout_masks, epoch_order, fit_network, init_params, loss_and_grads,
+)
 from earlyalert.plans.workflows import permutation_importance
 
 
@@ -44,21 +48,33 @@ def test_network_learns_a_planted_signal(spark):
     assert acc > 0.85
 
 
-def test_one_task_equals_training_in_sequence(spark):
-    """Adam over the same batches, row by row order included, gives the same weights."""
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_any_number_of_tasks_equals_training_in_sequence(spark, tasks):
+    """Adam over whole batches, one after the other, gives the same weights and losses."""
     rng = np.random.default_rng(11)
     x, y = rng.normal(size=(50, 3)), rng.integers(0, 2, size=50)
     rows = [(i, [float(v) for v in x[i]], int(y[i])) for i in range(50)]
     df = spark.createDataFrame(rows, "k long, features array<double>, label int")
-    net = fit_network(df, hidden=(4,), epochs=2, batch=16, dropout=0.0, key_col="k", seed=3, tasks=1)
-    state = TrainState(init_params([3, 4, 2], 3))
-    for epoch in range(2):
-        order = [r.k for r in df.orderBy(F.xxhash64(F.lit(3), F.lit(epoch), "k")).collect()]
+    net = fit_network(df, hidden=(4, 3), epochs=3, batch=16, dropout=0.3, key_col="k", seed=3, tasks=tasks)
+    state, losses = TrainState(init_params([3, 4, 3, 2], 3)), []
+    numbered = np.array([r.k for r in df.orderBy(uniform01(3, "k"), "k").collect()])
+    for epoch in range(3):
+        factor, offset = epoch_order(50, epoch, 3)
+        order = np.empty(50, int)
+        order[(factor * np.arange(50) + offset) % 50] = numbered
+        assert sorted(order) == list(range(50))
+        total = 0.0
         for start in range(0, 50, 16):
             part = order[start : start + 16]
-            adam_step(state, loss_and_grads(state.params, x[part], y[part])[1], 1e-3)
+            masks = dropout_masks(state.params, np.arange(start, start + len(part)), epoch, 3, 0.3)
+            loss, grads = loss_and_grads(state.params, x[part], y[part], masks)
+            adam_step(state, grads, 1e-3)
+            total += loss * len(part)
+        losses.append(total / 50)
+    assert np.allclose(net.losses, losses, rtol=1e-9)
     for got, expected in zip(net.params, state.params, strict=True):
-        np.testing.assert_allclose(got, expected, atol=1e-12)
+        assert np.allclose(got, expected, rtol=1e-7, atol=1e-12)
+
 
 
 def test_training_is_spread_over_tasks_and_repeats(spark):
