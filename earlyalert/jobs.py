@@ -19,8 +19,11 @@ from earlyalert.plans import interactions as inter
 from earlyalert.plans import preparation as prep
 from earlyalert.plans import quality as qual
 from earlyalert.plans import scores as sc
+from earlyalert.plans import studies
+from earlyalert.plans import tuning
 from earlyalert.plans import workflows as wf
 from earlyalert.plans.features import ENROLMENT_KEY
+from earlyalert.session import scratch_path
 from earlyalert.sources import ingest
 from earlyalert.sources.tables import CourseTables
 from earlyalert.streaming import clicks as st
@@ -555,6 +558,32 @@ def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return wf.compare_workflows(results, tops, untrained)
 
 
+def stored_study_run(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Inventory of the stored results of all six model workflows.
+
+    They are published below ``path``, replacing those of an earlier run there;
+    without one they go to a new folder below the checkpoint folder.
+    """
+    fitted = lambda name, fit: lambda: _fitted(spark, data_dir, name, fit)
+    workflows = {
+        "forest_workflow": fitted("forest_workflow", wf.forest_workflow),
+        "boosting_workflow": fitted("boosting_workflow", wf.boosting_workflow),
+        "logistic_workflow": fitted("logistic_workflow", wf.logistic_workflow),
+        "mlp_workflow": lambda: _mlp(spark, data_dir),
+        "smote_forest_workflow": fitted("smote_forest_workflow", inter.smote_forest_workflow),
+        "dbscan_workflow": fitted("dbscan_workflow", inter.dbscan_workflow),
+    }
+    return studies.stored_study_run(spark, path or scratch_path(spark, "study"), workflows)
+
+
+def forest_tuning(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Cross-validated forest settings; the best one is refitted, tested and saved.
+
+    Without a ``model_path`` the model goes to a new folder below the checkpoint folder.
+    """
+    return tuning.forest_tuning(_t(spark, data_dir), model_path=model_path or scratch_path(spark, "tuned-forest"))
+
+
 def behaviour_features_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """FFF 2013J behaviour features at cutoff days 7, 14, 21 and 28, stacked."""
     t = _t(spark, data_dir)

@@ -35,6 +35,7 @@ class WorkflowResult:
     report: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     model: object | None = None
+    train_classes: dict[int, int] | None = None  # training rows of each label
 
     def write(self, path: str) -> None:
         """Write predictions, report and extra tables as Parquet folders under ``path``."""
@@ -53,13 +54,15 @@ def _report(pred: DataFrame) -> DataFrame:
     return M.classification_report(M.confusion_counts(rows, ["_all"]), ["_all"]).drop("_all")
 
 
-def fit_forest(train: DataFrame, features: list[str], num_trees: int = 150, max_depth: int = 8, seed: int = prep.SEED):
+def fit_forest(
+    train: DataFrame, features: list[str], num_trees: int = 150, max_depth: int = 8, seed: int = prep.SEED, min_leaf: int = 1
+):
     """Fit the class-balanced forest on rows with a ``row_id``; None when they lack a class."""
     counts = ML.class_counts(train)
     if len([k for k, n in counts.items() if n]) < 2:
         return None
     fit_rows = ML.stable_partitioning(ML.with_weights(train, ML.balanced_weights(counts)))
-    return ML.forest_pipeline(features, num_trees, max_depth, seed).fit(fit_rows)
+    return ML.forest_pipeline(features, num_trees, max_depth, seed, min_leaf).fit(fit_rows)
 
 
 def forest_workflow(
@@ -165,7 +168,8 @@ def boosting_workflow(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     features = feature_columns(rows)
     train = rows.where(F.col("split") == "train")
-    weights = ML.ratio_weights(ML.class_counts(train))
+    counts = ML.class_counts(train)
+    weights = ML.ratio_weights(counts)
     fit_rows = ML.stable_partitioning(ML.with_weights(train, weights))
     model = ML.boosting_pipeline(
         features, rounds, max_depth, step, row_subsample, column_subsample, seed
@@ -179,7 +183,7 @@ def boosting_workflow(
     rows.unpersist()
     importances = ML.ranked_values(rows.sparkSession, features, ML.mean_split_gains(model.stages[-1], len(features)))
     auc = M.roc_auc(pred)
-    return WorkflowResult(pred, _report(pred), {"importances": importances, "roc_auc": auc}, model)
+    return WorkflowResult(pred, _report(pred), {"importances": importances, "roc_auc": auc}, model, counts)
 
 
 def _profile_columns(rows: DataFrame) -> tuple[list[str], list[str]]:
@@ -202,7 +206,9 @@ def logistic_workflow(t: CourseTables, c: float = 1.0, seed: int = prep.SEED) ->
     """Balanced logistic regression on the profile features (stratified 70/30)."""
     rows = _profile_rows(t, seed)
     numeric, categorical = _profile_columns(rows)
-    model = fit_logistic(rows.where(F.col("split") == "train"), numeric, categorical, c)
+    train = rows.where(F.col("split") == "train")
+    counts = ML.class_counts(train)
+    model = fit_logistic(train, numeric, categorical, c)
     scored = ML.probability_of_one(model.transform(rows.where(F.col("split") == "test")))
     pred = cut_lineage(
         scored.select(
@@ -218,7 +224,7 @@ def logistic_workflow(t: CourseTables, c: float = 1.0, seed: int = prep.SEED) ->
         "rank", "feature", "coefficient", "abs_coefficient"
     )
     auc = M.roc_auc(pred)
-    return WorkflowResult(pred, _report(pred), {"top_coefficients": top, "roc_auc": auc}, model)
+    return WorkflowResult(pred, _report(pred), {"top_coefficients": top, "roc_auc": auc}, model, counts)
 
 
 def logistic_coefficients(t: CourseTables, c: float = 1.0) -> DataFrame:
@@ -398,6 +404,7 @@ def mlp_workflow(
     numeric, categorical = _profile_columns(rows)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
+    counts = ML.class_counts(train)
     if preprocessing is None:
         preprocessing = Pipeline(stages=ML.preprocessing_stages(numeric, categorical)).fit(train)
     elif not isinstance(preprocessing, PipelineModel):
@@ -426,6 +433,7 @@ def mlp_workflow(
         _report(pred),
         {"epoch_loss": losses, "roc_auc": M.roc_auc(pred), "permutation_importance": importance},
         net,
+        counts,
     )
 
 
