@@ -39,6 +39,7 @@ from earlyalert.functions.columns import (
     registration_days,
 )
 from earlyalert.operators.joins import broadcast_if_small, lookup, require_unique
+from earlyalert.session import store
 
 # Activity types whose click columns are left out of the behaviour table (low importance).
 LOW_IMPORTANCE_TYPES = ("sharedsubpage", "dataplus", "questionnaire", "htmlactivity", "dualpane")
@@ -97,7 +98,7 @@ def _daily_typed_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _click_features(daily: DataFrame, types: list[str], name: str) -> DataFrame:
+def _click_features(daily: DataFrame, types: list[str], name: str, keys: Sequence[str] = ("id_student",)) -> DataFrame:
     aggs = [
         F.sum("clicks").alias("total_clicks_4w"),
         F.count_distinct("date").alias("active_days_4w"),
@@ -105,14 +106,16 @@ def _click_features(daily: DataFrame, types: list[str], name: str) -> DataFrame:
         F.sum(F.when(F.col("activity_type") == F.lit(t), F.col("clicks"))).alias(name.format(t))
         for t in types
     ]
-    return daily.groupBy("id_student").agg(*aggs).withColumn(
+    return daily.groupBy(*keys).agg(*aggs).withColumn(
         "click_density_4w", click_density("total_clicks_4w", "active_days_4w")
     )
 
 
-def _score_features(student_assessment: DataFrame, cutoff: int = EARLY_CUTOFF_DAY) -> DataFrame:
+def _score_features(
+    student_assessment: DataFrame, cutoff: int = EARLY_CUTOFF_DAY, keys: Sequence[str] = ("id_student",)
+) -> DataFrame:
     subs = student_assessment.where(F.col("date_submitted") <= F.lit(cutoff))
-    return subs.groupBy("id_student").agg(
+    return subs.groupBy(*keys).agg(
         F.avg("score").alias("avg_score_4w"),
         F.stddev_samp("score").alias("score_std_4w"),
         F.count("score").alias("quiz_count_4w"),
@@ -469,6 +472,12 @@ def interaction_points(
     )
 
 
+def _known_by(rows: DataFrame, day: str, cutoffs: Sequence[int]) -> DataFrame:
+    """Each row once for every cutoff day that its ``day`` doesn't pass."""
+    later = F.filter(F.array(*[F.lit(int(c)) for c in cutoffs]), lambda c: c >= F.col(day))
+    return rows.withColumn("cutoff_day", F.explode(later))
+
+
 def behaviour_features_by_cutoff(
     student_info: DataFrame,
     student_registration: DataFrame,
@@ -478,21 +487,43 @@ def behaviour_features_by_cutoff(
     cutoffs: Sequence[int] = (7, 14, 21, 28),
     module: str = "FFF",
     presentation: str = "2013J",
+    drop_types: Sequence[str] = LOW_IMPORTANCE_TYPES,
+    with_row_id: bool = False,
+    known_dates_only: bool = False,
 ) -> DataFrame:
     """The behaviour table at several cutoff days, stacked with a ``cutoff_day`` column.
 
     Shows how early the fail signal appears.  Activity columns are the union
-    over cutoffs, 0 where a cutoff has none.
+    over cutoffs, 0 where a cutoff has none.  With ``known_dates_only`` the dates
+    of ``student_registration`` that lie after a cutoff count as unknown there.
+
+    The click log is read once: it is summed by student, day and activity type,
+    and only these sums are counted towards each cutoff.
     """
-    parts = [
-        behaviour_features(
-            student_info, student_registration, student_vle, vle, student_assessment, module, presentation, c
-        ).withColumn("cutoff_day", F.lit(int(c)))
-        for c in cutoffs
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    type_cols = [c for c in out.columns if c.startswith("resource_clicks_")]
-    head = ["cutoff_day", *[c for c in out.columns if c != "cutoff_day"]]
-    return out.fillna(0, subset=type_cols).select(*head)
+    students = _cohort(student_info, module, presentation).select("id_student", label_fail().alias("label"))
+    ids = broadcast_if_small(students.select("id_student").distinct())
+    clicks = _early_clicks(student_vle, max(cutoffs)).join(ids, "id_student", "left_semi")
+    daily = store(_daily_typed_clicks(clicks, _checked_sites(vle)), "daily-clicks")
+    types = [t for t in ordered(_observed_types(daily), ACTIVITY_TYPE_ORDER) if t not in drop_types]
+    keys = ["id_student", "cutoff_day"]
+    submitted = _known_by(student_assessment.join(ids, "id_student", "left_semi"), "date_submitted", cutoffs)
+    known = lambda day: F.when(F.col(day) <= F.col("cutoff_day"), F.col(day)) if known_dates_only else F.col(day)
+    every = F.explode(F.array(*[F.lit(int(c)) for c in cutoffs])).alias("cutoff_day")
+    registered = (
+        student_registration.join(ids, "id_student", "left_semi").select("*", every)
+        .withColumns({day: known(day) for day in ("date_registration", "date_unregistration")})
+        .select(*keys, "date_registration", registration_days().alias("registration_days"), "code_module", "code_presentation")
+    )
+    joined = (
+        students.select("*", every).join(registered, keys, "left")
+        .join(_click_features(_known_by(daily, "date", cutoffs), types, "resource_clicks_{}_4w", keys), keys, "left")
+        .join(_score_features(submitted, max(cutoffs), keys), keys, "left")
+    )
+    whole = lambda c, kind="long": F.coalesce(F.col(c).cast(kind), F.lit(0).cast(kind)).alias(c)
+    row_id = F.xxhash64("id_student", "code_module", "code_presentation").alias("row_id")
+    return joined.select(
+        *([row_id] if with_row_id else []), "cutoff_day", "id_student", whole("total_clicks_4w"), whole("active_days_4w"),
+        *[whole(c, "double") for c in ("click_density_4w", "avg_score_4w", "score_std_4w")], whole("quiz_count_4w"),
+        whole("date_registration", "int"), whole("registration_days", "int"),
+        *[whole(f"resource_clicks_{t}_4w") for t in types], F.col("label").cast("int").alias("label"),
+    )

@@ -99,12 +99,16 @@ def behaviour_split(
     student_assessment: DataFrame,
     test_fraction: float = BEHAVIOUR_TEST_FRACTION,
     seed: int = SEED,
-    cutoff: int = feat.EARLY_CUTOFF_DAY,
 ) -> DataFrame:
     """Behaviour features of FFF 2013J with ``row_id`` and a stratified ``split`` column."""
     rows = feat.behaviour_features(
-        student_info, student_registration, student_vle, vle, student_assessment, cutoff=cutoff, with_row_id=True
+        student_info, student_registration, student_vle, vle, student_assessment, with_row_id=True
     )
+    return split_behaviour(rows, test_fraction, seed)
+
+
+def split_behaviour(rows: DataFrame, test_fraction: float = BEHAVIOUR_TEST_FRACTION, seed: int = SEED) -> DataFrame:
+    """Add the stratified ``split`` column to behaviour features with a ``row_id``."""
     return smp.stratified_split(rows, test_fraction, seed, ["row_id"])
 
 

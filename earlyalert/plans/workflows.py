@@ -112,13 +112,20 @@ def early_signal_auc_by_cutoff(
     Registration dates after the cutoff count as unknown.  The split depends on
     rows and labels only, so the test rows are the same at every cutoff.
     """
+    from earlyalert.plans import features as feat
+
+    stacked = store(
+        feat.behaviour_features_by_cutoff(
+            t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment, cutoffs,
+            with_row_id=True, known_dates_only=True,
+        ),
+        "features-by-cutoff",
+    )
     out = []
     for cutoff in cutoffs:
-        known = {c: F.when(F.col(c) <= cutoff, F.col(c)) for c in ("date_registration", "date_unregistration")}
-        rows = prep.behaviour_split(
-            t.student_info, t.student_registration.withColumns(known), t.student_vle, t.vle, t.student_assessment,
-            seed=seed, cutoff=cutoff,
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = prep.split_behaviour(stacked.where(F.col("cutoff_day") == cutoff).drop("cutoff_day"), seed=seed).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         train = rows.where(F.col("split") == "train")
         model = fit_forest(train, feature_columns(rows), num_trees, max_depth, seed)
         test_rows, test_fails, auc, _ = _held_out_quality(model, rows.where(F.col("split") == "test"))

@@ -59,6 +59,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_system(spark: SparkSession, path: str):
+    """Spark's file system for a path of any scheme, and the path in its form."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
+
+
 class Scratch:
     """Stored tables that can be deleted as soon as later ones are stored.
 
@@ -80,8 +86,8 @@ class Scratch:
         """Delete tables made by :meth:`store`.  Nothing that still reads them may run later."""
         for table in tables:
             _, path = self._paths.pop(id(table))
-            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            files, folder = file_system(table.sparkSession, path)
+            files.delete(folder, True)
 
 
 @contextmanager

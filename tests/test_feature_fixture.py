@@ -90,3 +90,22 @@ def test_interaction_fixture(fixture):
     assert sorted((r.id_student, r.score, r.sum_click, r.label, r.m) for r in pts.collect()) == [
         (1, 60.0, 5, 1, 1), (1, 80.0, 5, 1, 1), (1, 90.0, 5, 1, 1), (4, 0.0, 6, 0, 1),
     ]
+
+
+def test_every_cutoff_equals_the_table_of_that_day(spark, sf001):
+    """Features counted from daily sums equal those counted from the click log up to the day."""
+    from earlyalert.plans import features as feat
+    from earlyalert.sources.tables import CourseTables
+
+    t = CourseTables(spark, sf001)
+    tables = t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment
+    stacked = feat.behaviour_features_by_cutoff(*tables, cutoffs=(-3, 9)).persist()
+    for cutoff in (-3, 9):
+        alone = feat.behaviour_features(*tables, cutoff=cutoff)
+        shared = [c for c in stacked.columns if c in alone.columns]
+        assert set(alone.columns) <= set(stacked.columns)
+        rows = lambda table: sorted(str([round(v, 9) if isinstance(v, float) else v for v in r]) for r in table.select(*shared).collect())
+        at = stacked.where(f"cutoff_day = {cutoff}")
+        assert rows(at) == rows(alone)
+        others = [c for c in stacked.columns if c not in [*shared, "cutoff_day"]]
+        assert at.where(" or ".join([f"`{c}` != 0" for c in others]) or "false").count() == 0
