@@ -18,14 +18,13 @@ keyed view with ``read_keyed``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earlyalert.functions.columns import EARLY_CUTOFF_DAY
 from earlyalert.plans.features import ENROLMENT_KEY
+from earlyalert.session import file_system
 from earlyalert.sources.tables import SCHEMAS
 
 PRESENTATION_DAY = ["code_module", "code_presentation", "date"]
@@ -38,9 +37,10 @@ def table_stream(
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and not os.path.isdir(source):
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
+    files, place = file_system(spark, source)
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        reader = reader.option("pathGlobFilter", place.getName())
+        source = place.getParent().toString()
     return reader.parquet(source)
 
 

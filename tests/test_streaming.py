@@ -120,3 +120,15 @@ def test_a_submission_alone_rescores_its_student_after_a_restart(spark, sf001):
     assert after[students[0]].early_submissions == 1 and after[students[0]].p != before[students[0]].p
     assert after[students[0]].early_clicks == before[students[0]].early_clicks
     assert {s: r for s, r in after.items() if s != students[0]} == {s: r for s, r in before.items() if s != students[0]}
+
+
+def test_tables_stored_as_folders_or_files_are_read_by_any_path(spark, sf0001, tmp_path):
+    clicks = CourseTables(spark, sf0001).student_vle
+    folder = tmp_path / "student_vle.parquet"
+    clicks.repartition(3).write.parquet(str(folder))
+    expected = clicks.groupBy(*st.PRESENTATION_DAY).agg(F.sum("sum_click").alias("clicks")).count()
+    file = os.path.join(sf0001, "student_vle.parquet")
+    for i, path in enumerate([str(folder), f"file://{folder}", file, f"file://{file}"]):
+        out = str(tmp_path / f"out{i}")
+        st.run_to_completion(st.daily_engagement_stream(spark, path, f"{out}-checkpoint", out))
+        assert st.read_daily_engagement(spark, out).count() == expected
