@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlyalert.llm.text import slices
+from earlyalert.llm.text import WORD, slices
 from earlyalert.session import store
 
 WORDS = re.compile(r"\w+")
@@ -186,18 +186,21 @@ def benchmark_leaks(
     threshold: float = 0.6,
     min_overlap: float = 0.8,
     block_items: int = 50_000,
+    min_words: int = 8,
 ) -> DataFrame:
     """Benchmark items found in documents: (doc_id, item_id, score, question_overlap, answer_overlap).
 
     One row for each document row and item leaked into it.  Without an answer
     column the second half of an item's words is taken as its answer.  Null and
-    blank texts and items match nothing.  Items that occur twice in the
+    blank texts and items match nothing.  Items of fewer than ``min_words`` words
+    are left out, as ordinary texts hold them by chance.  Items that occur twice in the
     benchmark are reported under each of their ids.
     """
     items = benchmark.select(
         F.col(item_column).cast("long").alias("item_id"), F.col(question_column).alias("question"),
         (F.col(answer_column) if answer_column else F.lit(None).cast("string")).alias("answer"),
     ).distinct()
+    items = items.where(F.regexp_count(F.concat_ws(" ", "question", "answer"), F.lit(WORD)) >= min_words)
     blocks = max(1, -(-items.count() // block_items))
     picked = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"

@@ -46,7 +46,9 @@ def test_toxicity_on_held_out_documents(spark):
 
 def test_lexicon_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    assert learn_lexicon(none).score("anything") == 0.5
+    assert learn_lexicon(none).score("anything") < 0.1
+    toxic = spark.createDataFrame([(i, "you clown", 1) for i in range(9)], none.schema)
+    assert learn_lexicon(toxic).score("anything") < 0.1
     clean = spark.createDataFrame([(1, "fine words", 0), (2, None, 0), (3, "x", None)], none.schema)
     lexicon = learn_lexicon(clean)
     assert [0 <= r[0] <= 1 for r in clean.select(toxicity(F.col("text"), lexicon)).collect()] == [True] * 3
@@ -77,7 +79,7 @@ def test_leaks(spark):
     rows = [(1, f"{filler[0]} {items[2][1].upper()}, {filler[1]}"), (2, filler[2]), (3, " ".join(changed)), (4, half),
             (5, None), (6, ""), (None, items[7][1]), (8, f"{items[2][1]}\n{items[3][1]}"), (9, filler[3] * 20 + " " + items[9][1])]
     docs = spark.createDataFrame([(*r, 3) for r in rows], "doc_id long, text string, item_id int")
-    bench = spark.createDataFrame([*items, (77, None), (78, "")], "item_id long, text string")
+    bench = spark.createDataFrame([*items, (77, None), (78, ""), (79, filler[0][:20])], "item_id long, text string")
     want = {(1, 2), (3, 4), (None, 7), (8, 2), (8, 3), (9, 9)}
     for block_items in (50_000, 7):
         got = benchmark_leaks(docs, bench, block_items=block_items).collect()
@@ -173,3 +175,46 @@ def test_pipeline(spark):
     mixed = corpus_pipeline.run(spark, data("sf0.01"))
     assert mixed.columns == [*docs.columns, "copy"]
     assert mixed.select("doc_id").distinct().join(kept, "doc_id", "left_anti").count() == 0
+
+
+ODD_SCHEMA = "doc_id long, text string, source string, lang string, copy string, _row_key int, size int, kept string"
+
+
+@pytest.fixture
+def odd_folder(spark, tmp_path):
+    """A folder without labels or benchmark items, and documents with repeated and null ids."""
+    prose = lambda n: " ".join(f"word{n * i % 97} of {i}" for i in range(1, 40))
+    texts = [(1, prose(3)), (1, prose(3)), (1, prose(5)), (None, prose(7)), (None, prose(3)), (2, None), (3, ""), (4, prose(11)), (4, prose(11))]
+    docs = spark.createDataFrame([(i, t, "s", "en", "x", 1, 1, "y") for i, t in texts], ODD_SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    return str(tmp_path)
+
+
+def test_stages_tell_rows_with_equal_or_no_ids_apart(spark, odd_folder):
+    docs = spark.read.parquet(f"{odd_folder}/documents.parquet")
+    after = {name: stage(spark, docs, odd_folder) for name, stage in corpus_pipeline.STAGES}
+    assert all(t.columns[: len(docs.columns)] == docs.columns for t in after.values())
+    assert after["toxicity"].count() == after["decontamination"].count() == 9
+    different = sorted({r.text or "" for r in docs.collect()})
+    assert sorted(r.text or "" for r in after["exact dedup"].collect()) == different
+    assert len({r.text for r in after["near dedup"].collect()}) == after["near dedup"].count()
+    mixed = after["mixing"].groupBy("doc_id", "text").count().collect()
+    assert after["mixing"].columns[-1] == "copy_"
+    assert mixed and all(r["count"] <= 4 for r in mixed)  # at most two copies of each of two equal rows
+
+
+def test_benchmark_item_leaves_rows_without_id(spark, odd_folder, tmp_path):
+    docs = spark.read.parquet(f"{odd_folder}/documents.parquet")
+    item = docs.where("doc_id is null").first().text
+    folder = str(tmp_path / "leaky")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()
+    assert len(left) < 9 and item not in {r.text for r in left}
+
+
+def test_pipeline_on_irregular_and_empty_tables(spark, odd_folder):
+    assert corpus_pipeline.run(spark, odd_folder).count() > 0
+    docs = spark.read.parquet(f"{odd_folder}/documents.parquet").limit(0)
+    assert [stage(spark, docs, odd_folder).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
