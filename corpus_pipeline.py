@@ -5,6 +5,10 @@ the folder with the labels and benchmark tables.  It returns the documents to
 go on with, all columns included.  :func:`run` writes every stage's result to
 the shared checkpoint folder and reads it back, so a failed stage can start
 again from the last one written.
+
+Stages decide about rows, not ids: where ids repeat or are null, rows are told
+apart by their place in the table.  A null text counts as empty.  Empty tables
+stay empty, and further columns may have any name.
 """
 
 from __future__ import annotations
@@ -17,41 +21,50 @@ from earlyalert.llm.exact import exact_duplicates
 from earlyalert.llm.jobs import toxicity_lexicon
 from earlyalert.llm.mixing import mix
 from earlyalert.llm.simhash import near_duplicate_groups
-from earlyalert.llm.text import keyed, read_documents, without
+from earlyalert.llm.text import free_name, keyed, read_documents, with_row_key, without
 from earlyalert.llm.toxicity import toxicity
 from earlyalert.session import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity is below one half."""
+    """Documents whose toxicity is below one half; without labels of both kinds none is toxic."""
     return docs.where(toxicity(docs["text"], toxicity_lexicon(spark, docs, data_dir)) < 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of equal texts, the document with the largest id."""
-    return without(docs, store(exact_duplicates(docs).where(~F.col("kept")).select("doc_id"), "exact-dropped"))
+    """Of equal texts, the document with the largest id; the last row where ids repeat or are null."""
+    rows, key = with_row_key(docs)
+    groups = exact_duplicates(rows, id_column=key)
+    return without(rows, store(groups.where(~F.col("kept")).select("doc_id"), "exact-dropped"), key).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each near-duplicate group, the document with the smallest id."""
-    groups = near_duplicate_groups(docs)
-    return without(docs, store(groups.where("doc_id != component_id").select("doc_id"), "near-dropped"))
+    """Of each near-duplicate group, the document with the smallest id; the first row where ids repeat or are null."""
+    rows, key = with_row_key(docs)
+    groups = near_duplicate_groups(rows, id_column=key)
+    return without(rows, store(groups.where("doc_id != component_id").select("doc_id"), "near-dropped"), key).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return without(docs, store(leaks.select("doc_id").distinct(), "leaks"))
+    rows, key = with_row_key(docs)
+    leaks = benchmark_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column=key)
+    return without(rows, store(leaks.select("doc_id").distinct(), "leaks"), key).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of the mix, one row for each copy, numbered in ``copy``."""
+    """Documents of the mix, one row for each copy, numbered from 1 in a last column ``copy``.
+
+    Where the documents have a column of that name, underscores are added to the new one's.
+    """
+    rows, key = with_row_key(docs)
     taken = store(
-        mix(docs).where("taken > 0").select(F.col("doc_id").alias("_taken_id"), F.expr("int(taken / size)").alias("_copies")),
+        mix(rows, id_column=key).where("taken > 0").select(F.col("doc_id").alias("_taken_id"), F.expr("int(taken / size)").alias("_copies")),
         "mix-taken",
     )
-    repeated = docs.join(keyed(taken), docs["doc_id"] == taken["_taken_id"])
-    return repeated.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
+    repeated = rows.join(keyed(taken), rows[key] == taken["_taken_id"])
+    copies = F.explode(F.sequence(F.lit(1), taken["_copies"])).alias(free_name(docs, "copy"))
+    return repeated.select(*[rows[c] for c in docs.columns], copies)
 
 
 STAGES = [
