@@ -476,7 +476,6 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_stream_early_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the click log through the early-activity state and returns the keyed result."""
-    from earlyalert.session import scratch_path
 
     out = scratch_path(spark, "early-activity")
     query = st.early_activity_stream(
@@ -488,7 +487,6 @@ def click_stream_early_activity(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_engagement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the click log into per-day engagement partials and returns the final table."""
-    from earlyalert.session import scratch_path
 
     out = scratch_path(spark, "daily-engagement")
     query = st.daily_engagement_stream(
@@ -501,9 +499,13 @@ def daily_engagement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ingest -------------------------------------------------------------------------
 
 
-def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts read, kept and rejected per course extract (no output written)."""
-    return ingest.raw_ingest(spark, data_dir)
+def raw_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Row counts read, kept and rejected per course extract.
+
+    The tables are written below ``out_dir``, replacing an earlier load there;
+    without one they go to a new folder below the checkpoint folder.
+    """
+    return ingest.raw_ingest(spark, data_dir, out_dir or scratch_path(spark, "ingest"))
 
 
 def live_risk_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,7 +513,6 @@ def live_risk_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is that of ``early_warning_scoring``, fitted on FFF 2013J.
     """
-    from earlyalert.session import scratch_path
     from earlyalert.streaming import scoring
 
     model, numeric, categorical = _fitted(spark, data_dir, "early_warning_model", wf.fit_early_warning)

@@ -2,9 +2,9 @@
 
 Every table is read by column name against a declared schema: extra columns
 are ignored, a missing required column fails the read, and values are cast by
-name (never by position).  Parquet and headed CSV are supported; CSV values
-are read as text and cast, so a malformed number fails loudly under ANSI mode
-instead of silently becoming null.
+name (never by position).  Parquet and headed CSV are supported.  CSV values
+are read as text and cast: :func:`read_table` fails at a malformed number, and
+:func:`read_text_table` keeps going and says what is wrong with each row.
 """
 
 from __future__ import annotations
@@ -118,6 +118,34 @@ def read_table(
     return bind_by_name(raw, schema, table)
 
 
+FAULTS = "faults"
+NOT_A_NUMBER, OUT_OF_RANGE = "not_a_number", "out_of_range"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def read_text_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a headed CSV extract whose values may be malformed.
+
+    Returns the declared columns of ``table``, bound by name, and ``faults``: an
+    array of (column, value, reason) for the values that their column's type
+    can't hold, which are null in the column itself.  The reason is
+    ``out_of_range`` for numbers and ``not_a_number`` for other text.  Empty
+    fields are nulls, not faults.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = bind_by_name(raw, T.StructType([T.StructField(f.name, S) for f in SCHEMAS[table].fields]), table)
+    columns, faults = [], []
+    for f in SCHEMAS[table].fields:
+        value = F.nullif(F.col(f.name), F.lit(""))
+        typed = value.try_cast(f.dataType)
+        columns.append(typed.alias(f.name))
+        if f.dataType != S:
+            reason = F.when(value.rlike(_NUMBER), F.lit(OUT_OF_RANGE)).otherwise(F.lit(NOT_A_NUMBER))
+            fault = F.struct(F.lit(f.name).alias("column"), value.alias("value"), reason.alias("reason"))
+            faults.append(F.when(value.isNotNull() & typed.isNull(), fault))
+    return text.select(*columns, F.array_compact(F.array(*faults)).alias(FAULTS))
+
+
 def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
     if fmt == "csv":
         return os.path.join(data_dir, CSV_NAMES[table])

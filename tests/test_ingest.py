@@ -7,8 +7,8 @@ import tempfile
 
 import pytest
 
-from earlyalert.sources.ingest import ingest_table, raw_ingest
-from earlyalert.sources.tables import MissingColumnError, read_table
+from earlyalert.sources.ingest import ingest_table, load_text_extracts, loaded_rows, quarantined_values, raw_ingest
+from earlyalert.sources.tables import SCHEMAS, MissingColumnError, read_table
 
 
 def test_reads_bind_by_name_and_ignore_extra_columns(spark):
@@ -56,3 +56,24 @@ def test_csv_extracts_bind_by_header_name(spark):
     df = read_table(spark, os.path.join(folder, "studentRegistration.csv"), "student_registration", fmt="csv")
     rows = sorted(tuple(r) for r in df.collect())
     assert rows == [("AAA", "2013J", 11, -5, None), ("AAA", "2013J", 12, None, 20)]
+
+
+def test_malformed_values_are_set_aside_with_the_reason(spark, tmp_path):
+    """The extract is made up for the test: other column order, an extra column, and values that don't fit."""
+    lines = [
+        "date_registration,extra,id_student,code_presentation,code_module,date_unregistration",
+        "-10,x,1,2013J,AAA,", "n/a,x,2,2013J,AAA,5", "3000000000,x,3,2013J,AAA,", ",x,4,,AAA,7", "1.5,x,5,2013J,AAA,oops", "-10,x,1,2013J,AAA,",
+    ]
+    path, out = tmp_path / "registration.csv", str(tmp_path / "out")
+    for _ in range(2):  # a rerun replaces what was loaded
+        path.write_text("\n".join(lines) + "\n")
+        counts = load_text_extracts(spark, {"student_registration": str(path)}, out).collect()
+        assert {r.outcome: r.row_count for r in counts} == {"kept": 3, "not_a_number": 1, "out_of_range": 2}
+    kept = loaded_rows(spark, out, "student_registration")
+    assert kept.schema == SCHEMAS["student_registration"]
+    assert sorted(kept.collect(), key=str) == sorted([("AAA", "2013J", 1, -10, None)] * 2 + [("AAA", None, 4, None, 7)], key=str)
+    aside = {tuple(r)[1:] for r in quarantined_values(spark, out, "student_registration").collect()}
+    assert aside == {
+        ("date_registration", "n/a", "not_a_number"), ("date_registration", "3000000000", "out_of_range"),
+        ("date_registration", "1.5", "out_of_range"), ("date_unregistration", "oops", "not_a_number"),
+    }
