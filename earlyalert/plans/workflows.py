@@ -420,7 +420,8 @@ def mlp_workflow(
         _encode(preprocessing, train).select("id_student", "features", "label"),
         hidden, epochs, batch, lr, dropout, seed, key_col="id_student",
     )
-    scored = net.score(_encode(preprocessing, test).select("id_student", "features", "label"))
+    model = PipelineModel(stages=[*preprocessing.stages, net])
+    scored = model.transform(test)
     pred = scored.select(
         "id_student", F.col("label").cast("int").alias("label"), "p", argmax_binary("p").alias("prediction")
     )
@@ -431,7 +432,7 @@ def mlp_workflow(
     pred = cut_lineage(pred)
     importance = cut_lineage(
         permutation_importance(
-            test, numeric + categorical, lambda df: net.score(_encode(preprocessing, df)), repeats, seed
+            test, numeric + categorical, model.transform, repeats, seed
         )
     )
     rows.unpersist()
@@ -439,7 +440,7 @@ def mlp_workflow(
         pred,
         _report(pred),
         {"epoch_loss": losses, "roc_auc": M.roc_auc(pred), "permutation_importance": importance},
-        net,
+        model,
         counts,
     )
 

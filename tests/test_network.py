@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from earlyalert.functions.random import uniform01
@@ -43,7 +46,7 @@ def test_network_learns_a_planted_signal(spark):
     assert len(net.losses) == 15
     assert all(np.isfinite(v) and v > 0 for v in net.losses)
     assert net.losses[-1] < net.losses[0]
-    scored = net.score(df).withColumn("pred", (F.col("p") > 0.5).cast("int"))
+    scored = net.transform(df).withColumn("pred", (F.col("p") > 0.5).cast("int"))
     acc = scored.agg(F.avg((F.col("pred") == F.col("label")).cast("double"))).collect()[0][0]
     assert acc > 0.85
 
@@ -72,7 +75,7 @@ def test_any_number_of_tasks_equals_training_in_sequence(spark, tasks):
             total += loss * len(part)
         losses.append(total / 50)
     assert np.allclose(net.losses, losses, rtol=1e-9)
-    for got, expected in zip(net.params, state.params, strict=True):
+    for got, expected in zip(net.layers(), state.params, strict=True):
         assert np.allclose(got, expected, rtol=1e-7, atol=1e-12)
 
 
@@ -82,7 +85,7 @@ def test_training_is_spread_over_tasks_and_repeats(spark):
     rows = [(i, [float(v) for v in rng.normal(size=3)], i % 2) for i in range(90)]
     df = spark.createDataFrame(rows, "k long, features array<double>, label int")
     first, again = (fit_network(d, hidden=(4,), epochs=2, key_col="k") for d in (df, df.repartition(5)))
-    for a, b in zip(first.params, again.params, strict=True):
+    for a, b in zip(first.layers(), again.layers(), strict=True):
         np.testing.assert_allclose(a, b, atol=1e-12)
 
 
@@ -108,3 +111,15 @@ def test_network_workflow_shares_the_logistic_test_rows(spark, sf001):
     losses = jobs.mlp_epoch_loss(spark, sf001).orderBy("epoch").collect()
     assert [r.epoch for r in losses] == list(range(1, 31))
     assert all(np.isfinite(r.loss) and r.loss > 0 for r in losses)
+
+
+def test_saved_network_scores_alike(spark, tmp_path):
+    rows = [(i, float(i % 7), float(i % 3), i % 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "k long, a double, b double, label int")
+    assemble = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+    arrays = assemble.transform(df).withColumn("features", vector_to_array("features"))
+    model = PipelineModel(stages=[assemble, fit_network(arrays, hidden=(3,), epochs=1, key_col="k")])
+    model.write().save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    score = lambda m: [r.p for r in m.transform(df).orderBy("k").collect()]
+    assert score(loaded) == score(model) and loaded.stages[-1].losses == model.stages[-1].losses
