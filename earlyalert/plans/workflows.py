@@ -13,6 +13,7 @@ can be predicted in week four.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -454,47 +455,42 @@ def permutation_importance(
     key: str = "id_student",
     top: int = 10,
     metric=None,
+    rows_at_once: int = 10_000_000,
 ) -> DataFrame:
     """Mean fall in a metric (default ROC-AUC) when one raw column is shuffled among the test rows.
 
-    For every (column, repeat) the column is permuted by pairing rows on two
-    independent exact hash ranks; all variants are stacked into one
-    DataFrame, scored in one pass by ``score`` (a function adding ``p``) and
-    evaluated with one grouped metric.  ``metric`` is a function
-    ``(scored_rows, group_cols) -> DataFrame`` with a ``value`` column; the
-    default is the exact ROC-AUC.  Returns the ``top`` columns ranked by mean
+    For every (column, repeat) each test row takes the column's value from
+    another row.  As many of these variants as make up ``rows_at_once`` rows are
+    stacked, scored in one pass by ``score`` (a function adding ``p``) and
+    evaluated with one grouped metric; only their metrics are kept.  ``metric`` is
+    a function ``(scored_rows, group_cols) -> DataFrame`` with a ``value`` column;
+    the default is the exact ROC-AUC.  Returns the ``top`` columns ranked by mean
     importance (ties by column name).
     """
-    from earlyalert.functions.random import uniform01
+    from earlyalert.functions.random import shuffled_places, uniform01
     from earlyalert.operators.ranking import exact_rank
 
     metric = metric or (lambda df, g: M.roc_auc(df, g).withColumnRenamed("auc", "value"))
-    base = exact_rank(
-        test.withColumn("_u", uniform01(seed, key)), "_u", tie_cols=[key], rank_col="_base", size_col=None
-    ).drop("_u")
-    donors = base.select(F.col("_base").alias("_perm"), F.struct(*raw_columns).alias("_donor"))
-    variants = F.array(
-        *[
-            F.struct(F.lit(c).alias("feature"), F.lit(r).alias("repeat"))
-            for c in raw_columns
-            for r in range(repeats)
-        ]
-    )
-    stacked = base.select("*", F.explode(variants).alias("_v")).select("*", "_v.feature", "_v.repeat").drop("_v")
-    stacked = exact_rank(
-        stacked.withColumn("_u", uniform01(seed, "feature", "repeat", key)),
-        "_u",
-        partition_cols=["feature", "repeat"],
-        tie_cols=[key],
-        rank_col="_perm",
-        size_col=None,
-    ).drop("_u")
-    swapped = stacked.join(donors, "_perm", "inner")
-    permuted = swapped.withColumns(
-        {c: F.when(F.col("feature") == F.lit(c), F.col(f"_donor.{c}")).otherwise(F.col(c)) for c in raw_columns}
-    ).drop("_donor", "_perm", "_base")
+    drawn = test.withColumn("_u", uniform01(seed, key))
+    base = store(exact_rank(drawn, "_u", tie_cols=[key], rank_col="_base", size_col=None).drop("_u"), "permutation-rows")
+    donors = base.select(F.col("_base").alias("_donor_row"), F.struct(*raw_columns).alias("_donor"))
+    n = max(1, base.count())
     unshuffled = metric(score(test).withColumn("_all", F.lit(0)), ["_all"]).collect()[0]["value"]
-    scores = metric(score(permuted), ["feature", "repeat"])
+    variants = [(c, r, *shuffled_places(n, seed, i, r)) for i, c in enumerate(raw_columns) for r in range(repeats)]
+    size, parts = max(1, rows_at_once // n), []
+    for start in range(0, len(variants), size):
+        some = F.array(
+            *[
+                F.struct(F.lit(c).alias("feature"), F.lit(r).alias("repeat"), ((F.col("_base") * factor + offset) % n).alias("_donor_row"))
+                for c, r, factor, offset in variants[start : start + size]
+            ]
+        )
+        stacked = base.select("*", F.inline(some)).join(donors, "_donor_row")
+        permuted = stacked.withColumns(
+            {c: F.when(F.col("feature") == F.lit(c), F.col(f"_donor.{c}")).otherwise(F.col(c)) for c in raw_columns}
+        ).drop("_donor", "_donor_row", "_base")
+        parts.append(store(metric(score(permuted), ["feature", "repeat"]), "permutation-metrics"))
+    scores = reduce(DataFrame.unionByName, parts)
     mean_drop = scores.groupBy("feature").agg(
         F.avg(F.lit(unshuffled) - F.col("value")).alias("importance"),
         F.stddev_pop(F.lit(unshuffled) - F.col("value")).alias("importance_std"),

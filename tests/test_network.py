@@ -9,9 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from earlyalert.functions.random import uniform01
+from earlyalert.functions.random import shuffled_places, uniform01
 from earlyalert.operators.mlp import (
-    TrainState, adam_step, dropout_masks, epoch_order, fit_network, init_params, loss_and_grads,
+    TrainState, adam_step, dropout_masks, fit_network, init_params, loss_and_grads,
 )
 from earlyalert.plans.workflows import permutation_importance
 
@@ -62,7 +62,7 @@ def test_any_number_of_tasks_equals_training_in_sequence(spark, tasks):
     state, losses = TrainState(init_params([3, 4, 3, 2], 3)), []
     numbered = np.array([r.k for r in df.orderBy(uniform01(3, "k"), "k").collect()])
     for epoch in range(3):
-        factor, offset = epoch_order(50, epoch, 3)
+        factor, offset = shuffled_places(50, 3, epoch)
         order = np.empty(50, int)
         order[(factor * np.arange(50) + offset) % 50] = numbered
         assert sorted(order) == list(range(50))
@@ -101,6 +101,22 @@ def test_permutation_importance_of_unused_column_is_zero(spark):
     assert out["b"] == 0.0
 
 
+def test_importance_does_not_depend_on_how_many_variants_are_scored_at_once(spark):
+    rows = [(i, float(i * 7 % 60), float(i * 11 % 60), int(i * 7 % 60 > 30)) for i in range(60)]
+    test = spark.createDataFrame(rows, "id_student long, a double, b double, label int")
+    scored = []
+
+    def score(df):
+        scored.append(df.count())
+        return df.withColumn("p", F.col("a") + 0.1 * F.col("b"))
+
+    found = [
+        sorted(map(tuple, permutation_importance(test, ["a", "b"], score, 3, rows_at_once=n).collect())) for n in (10_000, 130)
+    ]
+    assert found[0] == found[1] and found[0][0][1] == "a" and found[0][0][2] > 0.2
+    assert scored == [60, 360, 60, 120, 120, 120]
+
+
 def test_network_workflow_shares_the_logistic_test_rows(spark, sf001):
     from earlyalert import jobs
 
