@@ -6,7 +6,8 @@ the part of the model that its own n-grams can ask for:
 1. Blocks of documents are stored as word numbers.  Every block sends its
    distinct n-grams, as sorted hashes with their counts in training documents,
    to their owners, which are ranges of hashes.
-2. An owner adds up the counts and answers every block.
+2. An owner adds up the counts.  It answers every block with a bitmap of the
+   n-grams that other blocks have too, and the totals of those.
 3. The block smooths the counts, builds its trie (see
    :mod:`earlyalert.llm.ngram_trie`) in a folder of its own that lasts as long
    as the block is scored, maps it into memory and scores its documents.
@@ -35,6 +36,8 @@ from earlyalert.llm.text import lower_ascii, slices
 from earlyalert.session import shuffles_freed, store
 
 BLOCK_TOKENS = 1_000_000
+# Bits of the hash that tell n-grams of two or more words apart; words keep all bits.
+GRAM_BITS = np.uint64(2**64 - 2**8)
 # Added to the count of every word; words never seen share one such count.
 ADDED = 0.1
 # The end of a text, which also stands before its first word.  No word has a blank.
@@ -102,7 +105,7 @@ class Block:
         for level in range(2, order + 1):
             key = np.concatenate((key[:1], mixed(key[:-1], word[1:])))
             at = np.flatnonzero(self.age >= max(1, level - 1))
-            keys, slot = np.unique(key[at] & ~np.uint64(1), return_inverse=True)
+            keys, slot = np.unique(key[at] & GRAM_BITS, return_inverse=True)
             self.keys.append(keys)
             self.counts.append(np.bincount(slot[trains[at]], minlength=len(keys)))
             self.at.append(at)
@@ -111,10 +114,13 @@ class Block:
         self.order = np.argsort(pooled, kind="stable")
         self.pooled = pooled[self.order]
 
-    def totals(self, answered: np.ndarray) -> list[np.ndarray]:
-        """Answers in the order of :attr:`pooled`, split by level."""
-        out = np.empty(len(answered), np.int64)
-        out[self.order] = answered
+    def totals(self, shared: np.ndarray, answered: np.ndarray) -> list[np.ndarray]:
+        """Counts in all blocks, split by level.
+
+        ``shared`` marks the n-grams of :attr:`pooled` that other blocks have too; ``answered`` has their totals.
+        """
+        out = np.concatenate(self.counts)
+        out[self.order[shared]] = answered
         return np.split(out, np.cumsum([len(k) for k in self.keys])[:-1])
 
 
@@ -139,16 +145,19 @@ def _asks(order: int, owners: int):
 
 
 def _answers(asks: pa.Table) -> pa.Table:
-    """Total counts for every block that asked one owner, and how many known words the owner has."""
+    """For every block that asked one owner: which n-grams it shares, and their totals; also how many known words the owner has."""
     keys = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in asks["keys"].to_pylist()]
     counts = np.concatenate([unpack(c, np.int64) for c in asks["counts"].to_pylist()])
-    distinct, slot = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, slot, blocks = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, slot, counts)
     known = int(((distinct & np.uint64(1) == 1) & (totals > 0)).sum())
-    answers = np.split(totals[slot], np.cumsum([len(k) for k in keys])[:-1])
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    shared = np.split(blocks[slot] > 1, cuts)
+    answers = [pack(t[s]) for t, s in zip(np.split(totals[slot], cuts), shared, strict=True)]
     return pa.table({
-        "block": asks["block"], "owner": asks["owner"], "totals": pa.array(list(map(pack, answers)), pa.binary()),
+        "block": asks["block"], "owner": asks["owner"], "size": pa.array(map(len, keys), pa.int32()),
+        "shared": pa.array([np.packbits(s).tobytes() for s in shared], pa.binary()), "totals": pa.array(answers, pa.binary()),
         "known_words": pa.array([known] * len(keys), pa.int64()),
     })
 
@@ -185,7 +194,8 @@ def _scores(order: int, tokens: int, words: int, strength: float):
             row = part.to_pylist()[0]
             block = Block(row, order)
             answers = sorted(row["answers"], key=lambda a: a["owner"])
-            totals = block.totals(np.concatenate([unpack(a["totals"], np.int64) for a in answers]))
+            shared = [np.unpackbits(np.frombuffer(a["shared"], np.uint8), count=a["size"]) for a in answers]
+            totals = block.totals(np.concatenate(shared).astype(bool), np.concatenate([unpack(a["totals"], np.int64) for a in answers]))
             with tempfile.TemporaryDirectory() as folder:
                 build_trie(block, totals, tokens, words, strength).save(folder)
                 codes = NgramTrie.open(folder).codes(block.tokens, block.age)
@@ -219,7 +229,8 @@ def language_model_scores(
     A null text counts as empty: it has one token, its end.  A null ``training``
     is false.  Every input row gives one row, whether or not its id repeats or
     is null.  Without training rows no token is known.  Words are told apart by
-    63-bit hashes.  Memory grows with the longest text and the size of a block.
+    63-bit hashes, longer n-grams by 56-bit ones: of 10**12 different ones, about
+    one in 70,000 shares its count with another.  Memory grows with the longest text and the size of a block.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -237,11 +248,11 @@ def language_model_scores(
     with shuffles_freed(docs.sparkSession):  # the n-grams take more space than all the rest
         answers = store(
             blocks.mapInArrow(_asks(order, owners), "block string, owner int, keys binary, counts binary")
-            .groupBy("owner").applyInArrow(_answers, "block string, owner int, totals binary, known_words long"),
+            .groupBy("owner").applyInArrow(_answers, "block string, owner int, size int, shared binary, totals binary, known_words long"),
             "language-model-counts",
         )
     words = answers.groupBy("owner").agg(F.max("known_words").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("owner", "totals")).alias("answers"))
+    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("owner", "size", "shared", "totals")).alias("answers"))
     return blocks.join(gathered, "block").mapInArrow(
         _scores(order, tokens, words, strength),
         "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double",
