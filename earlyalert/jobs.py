@@ -318,7 +318,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-first dummies of module AAA's interaction categoricals with row counts."""
     t = _t(spark, data_dir)
-    return prep.dummy_encode(feat.interaction_rows(t.student_info, t.student_assessment, t.student_vle))
+    columns = list(feat.DEMOGRAPHIC_COLUMNS)
+    return prep.dummy_encode(feat.interaction_points(t.student_info, t.student_assessment, t.student_vle, columns))
 
 
 def encoded_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:

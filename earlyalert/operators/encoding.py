@@ -123,19 +123,24 @@ def apply_dummies(df: DataFrame, levels: dict[str, list[str]], sep: str = "_") -
     return df.withColumns(exprs).drop(*levels.keys())
 
 
-def dummy_level_counts(df: DataFrame, cols: Sequence[str], missing_level: str = "0") -> DataFrame:
+def dummy_level_counts(
+    df: DataFrame, cols: Sequence[str], missing_level: str = "0", m_col: str | None = None
+) -> DataFrame:
     """Rows per (column, level) for the drop-first dummies, with the dummy's name.
 
+    With ``m_col`` a row of ``df`` stands for as many rows as that column says.
+
     One aggregation over a stacked (column, value) view; the first level of
     each column ('0' if present, else the smallest) gets no dummy.
     """
     stacked = df.select(
+        (F.col(m_col) if m_col else F.lit(1)).alias("m"),
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in cols])
         ).alias("s")
-    ).select("s.*")
+    ).select("m", "s.*")
     counts = stacked.where(F.col("level").isNotNull()).groupBy("column_name", "level").agg(
-        F.count(F.lit(1)).alias("rows_with_level")
+        F.sum("m").cast("long").alias("rows_with_level")
     )
     first = counts.groupBy("column_name").agg(
         F.min(F.struct((F.col("level") != F.lit(missing_level)).alias("k"), F.col("level"))).alias("f")

@@ -194,9 +194,12 @@ def encoded_feature_names(
     return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
 
 
-def dummy_encode(interaction: DataFrame, categoricals: Sequence[str] = DEMOGRAPHIC_COLUMNS) -> DataFrame:
-    """Drop-first dummies of the interaction rows' categoricals, with row counts per level."""
-    return enc.dummy_level_counts(interaction, list(categoricals))
+def dummy_encode(points: DataFrame, categoricals: Sequence[str] = DEMOGRAPHIC_COLUMNS) -> DataFrame:
+    """Drop-first dummies of the interaction rows' categoricals, with row counts per level.
+
+    ``points`` holds each different row once, with its number of copies in ``m``.
+    """
+    return enc.dummy_level_counts(points, list(categoricals), m_col="m")
 
 
 def dataset_summary(split_rows: DataFrame, exclude: Sequence[str] = ("row_id", "id_student", "label", "split")) -> DataFrame:

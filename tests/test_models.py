@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from earlyalert import jobs
@@ -104,3 +105,28 @@ def test_fitted_results_follow_their_input(spark, scratch_dir):
     assert [jobs._fitted(spark, folder, "x", fit) for _ in range(2)] == [1, 1]
     spark.range(4).write.mode("overwrite").parquet(f"{folder}/rows.parquet")
     assert jobs._fitted(spark, folder, "x", fit) == 2
+
+
+def test_boosting_workflow_laws(spark, sf001):
+    t = CourseTables(spark, sf001)
+    found = wf.boosting_workflow(t, rounds=3, max_depth=2)
+    rows = found.predictions.collect()
+    split = prep.behaviour_split(t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment)
+    test = {r.row_id: r.label for r in split.where("split = 'test'").collect()}
+    assert {r.row_id: r.label for r in rows} == test
+    assert all(r.prediction == int(r.p >= 0.65) for r in rows)
+    auc = _auc([(r.label, r.p) for r in rows])
+    assert found.tables["roc_auc"].first()["auc"] == (None if auc is None else pytest.approx(auc))
+    gains = [r.importance for r in found.tables["importances"].orderBy("rank").collect()]
+    assert gains == sorted(gains, reverse=True) and sum(gains) == pytest.approx(1) and len(gains) == len(wf.feature_columns(split))
+
+
+def test_importance_under_another_metric(spark):
+    """With the share of right answers as metric, only the column that the score follows matters."""
+    test = spark.createDataFrame([(i, float(i % 2), float(i), i % 2) for i in range(80)], "id_student long, a double, b double, label int")
+
+    def right_answers(rows, groups):
+        return rows.groupBy(*groups).agg(F.avg((F.col("p") == F.col("label")).cast("double")).alias("value"))
+
+    found = wf.permutation_importance(test, ["a", "b"], lambda df: df.withColumn("p", F.col("a")), 4, metric=right_answers).collect()
+    assert [r.feature for r in found] == ["a", "b"] and found[0].importance == pytest.approx(0.5, abs=0.2) and found[1].importance == 0

@@ -105,3 +105,23 @@ def test_random_split_covers_interaction_rows(spark, sf001):
     assert split.count() == n
     assert split.select("row_id").distinct().count() == n
     assert split.where("split = 'test'").count() == math.ceil(0.2 * n)
+
+
+def test_feature_names_follow_the_assembled_vector(spark, sf001):
+    """Each name stands where the fitted preprocessing puts that value."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+
+    from earlyalert.operators import models as ML
+    from earlyalert.plans.features import DEMOGRAPHIC_COLUMNS
+
+    t = CourseTables(spark, sf001)
+    rows = prep.profile_split(t.student_info, t.student_registration, t.student_vle, t.vle, t.student_assessment, t.assessments).persist()
+    names = [r.feature for r in prep.encoded_feature_names(rows).orderBy("position").collect()]
+    numeric = prep.numeric_feature_columns(rows.drop("split"))
+    assert names[: len(numeric)] == numeric and len(set(names)) == len(names)
+    train = rows.where("split = 'train'")
+    fitted = Pipeline(stages=ML.preprocessing_stages(numeric, list(DEMOGRAPHIC_COLUMNS))).fit(train)
+    for r in fitted.transform(train).withColumn("v", vector_to_array("features")).limit(20).collect():
+        hot = {names[i] for i in range(len(numeric), len(names)) if r.v[i] == 1.0}
+        assert len(r.v) == len(names) and hot == {f"{c}_{r[c]}" for c in DEMOGRAPHIC_COLUMNS if r[c] is not None}
