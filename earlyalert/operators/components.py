@@ -6,9 +6,11 @@ star* step does the same for the node and its neighbours below it.  Both keep
 components intact and pull long chains together at an exponential pace, so the
 number of rounds grows with the logarithm of the longest path.
 
-A node with very many neighbours is no problem: its minimum is a partially
-aggregated ``min``, and the join that hands it back to the neighbours can be
-split by adaptive execution.
+A node with very many neighbours is no problem.  Its minimum is a partially
+aggregated ``min``.  The minima are stored before a join hands them back to the
+neighbours: small ones are sent to all tasks, and in a shuffle join adaptive
+execution can split the node's neighbours over several tasks, which it can't
+while the aggregation is part of the join.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from earlyalert.session import store
 
 def _star(edges: DataFrame) -> DataFrame:
     """Each (node, neighbour) row with the smallest node in the node's neighbourhood, itself included."""
-    lowest = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    lowest = store(edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), "components-lowest")
     return edges.join(lowest, "a")
 
 
