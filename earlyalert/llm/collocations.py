@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlyalert.llm.text import lower_ascii, slices
-from earlyalert.session import store
+from earlyalert.session import Scratch, shuffles_freed, store
 
 # Phrases have up to so many words.
 LONGEST = 4
@@ -48,7 +48,7 @@ BREAK = -1
 
 BLOCKS = "block long, codes array<int>, langs array<string>, words array<string>, counts array<long>"
 RELATION = "block long, codes array<int>, phrases array<long>"
-PAIRS = "block long, left_code int, right_code int, left long, right long, n long"
+PAIRS = "block long, n long, code int, left long, right long"
 
 
 def _parts(text: bytes) -> Iterator[bytes]:
@@ -66,16 +66,17 @@ def _parts(text: bytes) -> Iterator[bytes]:
 class _Codes(dict):
     """Numbers for the words of one language; words met for the first time go on the block's list."""
 
-    def __init__(self, lang: str, words: list[tuple[str, bytes]]):
+    def __init__(self, lang: str, langs: list[str], words: list[bytes]):
         super().__init__()
-        self.lang, self.words = lang, words
+        self.lang, self.langs, self.words = lang, langs, words
 
     def __missing__(self, word: bytes) -> int:
         if word[0] in SEPARATORS:
             code = BREAK
         else:
             code = len(self.words)
-            self.words.append((self.lang, word))
+            self.langs.append(self.lang)
+            self.words.append(word)
         self[word] = code
         return code
 
@@ -88,23 +89,24 @@ def _word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
     first = TaskContext.get().partitionId() << 32
     made, size = 0, 0
-    words: list[tuple[str, bytes]] = []
+    langs: list[str] = []
+    words: list[bytes] = []
     by_lang: dict[str, _Codes] = {}
     parts: list[np.ndarray] = []
 
     def block() -> pa.RecordBatch:
         codes = np.concatenate(parts)
         counts = np.bincount(codes[codes >= 0], minlength=len(words))
-        columns = [
-            [first + made], [codes], [[lang for lang, _ in words]],
-            [[word.decode("utf-8", "replace") for _, word in words]], [counts],
-        ]
-        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        columns = [pa.array([first + made], pa.int64())]
+        for values in (codes, pa.array(langs, pa.string()), pa.array(words, pa.binary()).cast(pa.string()), counts):
+            values = pa.array(values) if isinstance(values, np.ndarray) else values
+            columns.append(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values))
+        return pa.record_batch(columns, schema=schema)
 
     for batch in slices(batches):
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             if lang not in by_lang:
-                by_lang[lang] = _Codes(lang, words)
+                by_lang[lang] = _Codes(lang, langs, words)
             number = by_lang[lang].__getitem__
             for part in _parts(lower_ascii(text)):
                 parts.append(np.fromiter(map(number, TOKEN.findall(part)), np.int32))
@@ -113,7 +115,7 @@ def _word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= BLOCK_WORDS:
                 yield block()
                 made, size = made + 1, 0
-                words, by_lang, parts = [], {}, []
+                langs, words, by_lang, parts = [], [], {}, []
     if size:
         yield block()
 
@@ -132,9 +134,8 @@ def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.unique(keys, return_counts=True)
         left, right = np.divmod(keys, max(len(phrases), 1))
         columns = {
-            "block": np.full(len(keys), batch["block"][0].as_py(), np.int64),
-            "left_code": left.astype(np.int32), "right_code": right.astype(np.int32),
-            "left": phrases[left], "right": phrases[right], "n": counts.astype(np.int64),
+            "block": np.full(len(keys), batch["block"][0].as_py(), np.int64), "n": counts.astype(np.int64),
+            "code": np.arange(len(keys), dtype=np.int32), "left": phrases[left], "right": phrases[right],
         }
         yield from pa.table(columns).to_batches(max_chunksize=100_000)
 
@@ -144,40 +145,59 @@ def _relation(block: int, codes: np.ndarray, phrases: np.ndarray) -> pa.RecordBa
     return pa.record_batch(arrays, names=["block", "codes", "phrases"])
 
 
-def _keep_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First relation: positions of frequent words."""
-    for batch in slices(batches, 1):
-        codes = batch["codes"][0].values.to_numpy()
-        frequent = batch["frequent"][0].values
-        renumbered = np.full(codes.max(initial=0) + 2, BREAK, np.int32)  # the last entry is for breaks
-        renumbered[frequent.field("code").to_numpy()] = np.arange(len(frequent))
-        yield _relation(batch["block"][0].as_py(), renumbered[codes], frequent.field("phrase").to_numpy())
-
-
-def _keep_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Next relation: positions where a frequent pair starts."""
-    for batch in slices(batches, 1):
-        codes, width = batch["codes"][0].values.to_numpy(), len(batch["phrases"][0])
-        frequent = batch["frequent"][0].values
-        keys = frequent.field("left_code").to_numpy().astype(np.int64) * width + frequent.field("right_code").to_numpy()
-        order = np.argsort(keys)
-        at, found = _adjacent(codes, width)
-        place = np.minimum(np.searchsorted(keys[order], found), len(keys) - 1)
-        known = keys[order][place] == found
-        longer = np.full(len(codes), BREAK, np.int32)
-        longer[at[known]] = place[known]
-        yield _relation(batch["block"][0].as_py(), longer, frequent.field("phrase").to_numpy()[order])
+def _keep(words: bool):
+    """Next relation: positions where a frequent word starts, or a frequent pair of phrases.
 
+    Phrases come with the code that the block has for them: the number of the
+    word, or the place of the pair among its different ones.
+    """
 
-def _frequent(counted: DataFrame, min_count: int, name: str) -> DataFrame:
-    """Rows with ``n`` of at least ``min_count``, numbered in column ``phrase``."""
-    return store(counted.where(F.col("n") >= min_count).withColumn("phrase", F.monotonically_increasing_id()), name)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            codes, frequent = batch["codes"][0].values.to_numpy(), batch["frequent"][0].values
+            if words:
+                at = np.flatnonzero(codes >= 0)
+                found = codes[at]
+            else:
+                at, keys = _adjacent(codes, len(batch["phrases"][0]))
+                _, found = np.unique(keys, return_inverse=True)
+            renumbered = np.full(found.max(initial=0) + 1, BREAK, np.int32)
+            renumbered[frequent.field("code").to_numpy()] = np.arange(len(frequent))
+            longer = np.full(len(codes), BREAK, np.int32)
+            longer[at] = renumbered[found]
+            yield _relation(batch["block"][0].as_py(), longer, frequent.field("phrase").to_numpy())
+
+    return run
+
+
+def _frequent(listed: DataFrame, keys: list[str], min_count: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """What occurs at least ``min_count`` times: (block, code, phrase) for each block that has it, and once with its count.
+
+    ``listed`` has one row for each block and key, so even the most frequent one
+    has no more rows than there are blocks.  All rows of a key meet in one task,
+    which counts it and numbers it in column ``phrase``.
+    """
+    same = Window.partitionBy(*keys)
+    # small numbers take less space in the next exchange: place in the partition first, then the partition
+    partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    counted = (
+        listed.repartition(partitions, *keys).withColumn("row", place * partitions + F.spark_partition_id())
+        .withColumns({"total": F.sum("n").over(same), "phrase": F.min("row").over(same)}).where(F.col("total") >= min_count)
+    )
+    # the text of a phrase stands in one of its rows only
+    first = F.col("row") == F.col("phrase")
+    found = scratch.store(
+        counted.select("block", "code", "phrase", *[F.when(first, F.col(c)).alias(c) for c in keys], F.when(first, F.col("total")).alias("n")),
+        "phrases-found",
+    )
+    return found, store(found.where("n is not null").drop("block", "code"), "phrases")
 
 
-def _next_relation(relation: DataFrame, found: DataFrame, codes: list[str], keep, name: str) -> DataFrame:
+def _next_relation(relation: DataFrame, found: DataFrame, words: bool, scratch: Scratch) -> DataFrame:
     """Semi-join of a relation with the frequent phrases found in each of its blocks."""
-    per_block = found.groupBy("block").agg(F.collect_list(F.struct(*codes, "phrase")).alias("frequent"))
-    return store(relation.join(per_block, "block").mapInArrow(keep, RELATION), name)
+    per_block = found.groupBy("block").agg(F.collect_list(F.struct("code", "phrase")).alias("frequent"))
+    return scratch.store(relation.join(per_block, "block").mapInArrow(_keep(words), RELATION), "phrase-relation")
 
 
 def frequent_phrases(
@@ -193,24 +213,27 @@ def frequent_phrases(
     texts = docs.select(
         F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text")
     ).where(F.col("text").isNotNull())
-    blocks = store(texts.mapInArrow(_word_blocks, BLOCKS), "phrase-blocks")
+    scratch = Scratch()
+    blocks = scratch.store(texts.mapInArrow(_word_blocks, BLOCKS), "phrase-blocks")
     listed = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("code", "w"))
     listed = listed.select("block", "code", F.col("w.langs").alias("lang"), F.col("w.words").alias("text"), F.col("w.counts").alias("n"))
     totals = store(listed.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
     none = F.expr("cast(array() as array<bigint>)")
-    words = _frequent(listed.groupBy("lang", "text").agg(F.sum("n").alias("n")), min_count, "phrase-words")
-    levels = [words.withColumns({"heads": none, "tails": none})]
-    relation = _next_relation(
-        blocks.select("block", "codes"), listed.join(words.select("lang", "text", "phrase"), ["lang", "text"]),
-        ["code"], _keep_words, "phrase-relation",
-    )
-    for length in range(2, longest + 1):
-        pairs = relation.mapInArrow(_pairs, PAIRS)
-        counted = _frequent(pairs.groupBy("left", "right").agg(F.sum("n").alias("n")), min_count, "phrase-pairs")
-        levels.append(store(_spelt(counted, levels[-1]), "phrase-level"))
-        if length < longest:
-            found = pairs.join(counted.select("left", "right", "phrase"), ["left", "right"])
-            relation = _next_relation(relation, found, ["left_code", "right_code"], _keep_pairs, "phrase-relation")
+    with shuffles_freed(docs.sparkSession):
+        found, words = _frequent(listed, ["lang", "text"], min_count, scratch)
+        levels = [words.withColumns({"heads": none, "tails": none})]
+        relation = _next_relation(blocks.select("block", "codes"), found, True, scratch)
+        scratch.free(blocks, found)
+        keys = ["left", "right"]
+        for _ in range(2, longest):
+            found, pairs = _frequent(relation.mapInArrow(_pairs, PAIRS), keys, min_count, scratch)
+            levels.append(store(_spelt(pairs, levels[-1]), "phrase-level"))
+            before, relation = relation, _next_relation(relation, found, False, scratch)
+            scratch.free(before, found)
+        # the longest phrases are only counted
+        last = relation.mapInArrow(_pairs, PAIRS).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        levels.append(store(_spelt(last.withColumn("phrase", F.monotonically_increasing_id()), levels[-1]), "phrase-level"))
+        scratch.free(relation)
     return levels, totals
 
 
