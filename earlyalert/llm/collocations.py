@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ COVERED_PERCENT = 80
 TOP = 2_000
 # Words of a block, but for the last document in it.
 BLOCK_WORDS = 1_000_000
+# Pairs of phrases are counted in so many rounds, each with a share of the different pairs, and relations
+# are joined in as many, each with a share of the blocks.  Only what one round exchanges is on disk at a time.
+ROUNDS = 2
 # Texts are cut into words in parts of about this many bytes, at the end of a piece.
 PART_BYTES = 1 << 20
 
@@ -126,18 +130,23 @@ def _adjacent(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return at, codes[at].astype(np.int64) * width + codes[at + 1]
 
 
-def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different pairs of phrases at adjacent positions of each block, with their number."""
-    for batch in slices(batches, 1):
-        phrases = batch["phrases"][0].values.to_numpy()
-        _, keys = _adjacent(batch["codes"][0].values.to_numpy(), len(phrases))
-        keys, counts = np.unique(keys, return_counts=True)
-        left, right = np.divmod(keys, max(len(phrases), 1))
-        columns = {
-            "block": np.full(len(keys), batch["block"][0].as_py(), np.int64), "n": counts.astype(np.int64),
-            "code": np.arange(len(keys), dtype=np.int32), "left": phrases[left], "right": phrases[right],
-        }
-        yield from pa.table(columns).to_batches(max_chunksize=100_000)
+def _pairs(share: int = 0, shares: int = 1):
+    """Different pairs of phrases at adjacent positions of each block, with their number; those of one share of all pairs."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            phrases = batch["phrases"][0].values.to_numpy()
+            _, keys = _adjacent(batch["codes"][0].values.to_numpy(), len(phrases))
+            keys, counts = np.unique(keys, return_counts=True)
+            left, right = (phrases[side] for side in np.divmod(keys, max(len(phrases), 1)))
+            here = np.flatnonzero((left + right) % shares == share)
+            columns = {
+                "block": np.full(len(here), batch["block"][0].as_py(), np.int64), "n": counts[here].astype(np.int64),
+                "code": here.astype(np.int32), "left": left[here], "right": right[here],
+            }
+            yield from pa.table(columns).to_batches(max_chunksize=100_000)
+
+    return run
 
 
 def _relation(block: int, codes: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
@@ -152,52 +161,63 @@ def _keep(words: bool):
     word, or the place of the pair among its different ones.
     """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            codes, frequent = batch["codes"][0].values.to_numpy(), batch["frequent"][0].values
-            if words:
-                at = np.flatnonzero(codes >= 0)
-                found = codes[at]
-            else:
-                at, keys = _adjacent(codes, len(batch["phrases"][0]))
-                _, found = np.unique(keys, return_inverse=True)
-            renumbered = np.full(found.max(initial=0) + 1, BREAK, np.int32)
-            renumbered[frequent.field("code").to_numpy()] = np.arange(len(frequent))
-            longer = np.full(len(codes), BREAK, np.int32)
-            longer[at] = renumbered[found]
-            yield _relation(batch["block"][0].as_py(), longer, frequent.field("phrase").to_numpy())
+    def run(relation: pa.Table, frequent: pa.Table) -> pa.Table:
+        if not (len(relation) and len(frequent)):
+            return pa.Table.from_batches([_relation(0, np.empty(0, np.int32), np.empty(0, np.int64)).slice(1)])
+        codes = relation["codes"][0].values.to_numpy()
+        if words:
+            at = np.flatnonzero(codes >= 0)
+            found = codes[at]
+        else:
+            at, keys = _adjacent(codes, len(relation["phrases"][0]))
+            _, found = np.unique(keys, return_inverse=True)
+        renumbered = np.full(found.max(initial=0) + 1, BREAK, np.int32)
+        renumbered[frequent["code"].to_numpy()] = np.arange(len(frequent))
+        longer = np.full(len(codes), BREAK, np.int32)
+        longer[at] = renumbered[found]
+        return pa.Table.from_batches([_relation(relation["block"][0].as_py(), longer, frequent["phrase"].to_numpy())])
 
     return run
 
 
-def _frequent(listed: DataFrame, keys: list[str], min_count: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """What occurs at least ``min_count`` times: (block, code, phrase) for each block that has it, and once with its count.
+def _frequent(
+    listed: DataFrame, keys: list[str], min_count: int, scratch: Scratch, share: int = 0, shares: int = 1
+) -> DataFrame:
+    """What occurs at least ``min_count`` times: (block, code, phrase) for each block that has it, once with its count.
 
     ``listed`` has one row for each block and key, so even the most frequent one
     has no more rows than there are blocks.  All rows of a key meet in one task,
-    which counts it and numbers it in column ``phrase``.
+    which counts it and numbers it in column ``phrase``.  Numbers of different shares differ.
     """
     same = Window.partitionBy(*keys)
     # small numbers take less space in the next exchange: place in the partition first, then the partition
     partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    row = (place * partitions + F.spark_partition_id()) * shares + share
     counted = (
-        listed.repartition(partitions, *keys).withColumn("row", place * partitions + F.spark_partition_id())
+        listed.repartition(partitions, *keys).withColumn("row", row)
         .withColumns({"total": F.sum("n").over(same), "phrase": F.min("row").over(same)}).where(F.col("total") >= min_count)
     )
     # the text of a phrase stands in one of its rows only
     first = F.col("row") == F.col("phrase")
-    found = scratch.store(
+    return scratch.store(
         counted.select("block", "code", "phrase", *[F.when(first, F.col(c)).alias(c) for c in keys], F.when(first, F.col("total")).alias("n")),
         "phrases-found",
     )
-    return found, store(found.where("n is not null").drop("block", "code"), "phrases")
 
 
-def _next_relation(relation: DataFrame, found: DataFrame, words: bool, scratch: Scratch) -> DataFrame:
-    """Semi-join of a relation with the frequent phrases found in each of its blocks."""
-    per_block = found.groupBy("block").agg(F.collect_list(F.struct("code", "phrase")).alias("frequent"))
-    return scratch.store(relation.join(per_block, "block").mapInArrow(_keep(words), RELATION), "phrase-relation")
+def _once(found: DataFrame) -> DataFrame:
+    """Each frequent phrase once, with its count."""
+    return store(found.where("n is not null").drop("block", "code"), "phrases")
+
+
+def _next_relation(relation: DataFrame, found: DataFrame, words: bool, scratch: Scratch) -> list[DataFrame]:
+    """Semi-join of a relation with the frequent phrases found in each of its blocks, one block at a time."""
+    phrases, parts = found.select("block", "code", "phrase"), []
+    for i in range(ROUNDS):
+        sides = [side.where(F.pmod(F.xxhash64("block"), F.lit(ROUNDS)) == i).groupBy("block") for side in (relation, phrases)]
+        parts.append(scratch.store(sides[0].cogroup(sides[1]).applyInArrow(_keep(words), RELATION), "phrase-relation", long_rows=True))
+    return parts
 
 
 def frequent_phrases(
@@ -214,26 +234,30 @@ def frequent_phrases(
         F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text")
     ).where(F.col("text").isNotNull())
     scratch = Scratch()
-    blocks = scratch.store(texts.mapInArrow(_word_blocks, BLOCKS), "phrase-blocks")
+    blocks = scratch.store(texts.mapInArrow(_word_blocks, BLOCKS), "phrase-blocks", long_rows=True)
     listed = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("code", "w"))
     listed = listed.select("block", "code", F.col("w.langs").alias("lang"), F.col("w.words").alias("text"), F.col("w.counts").alias("n"))
     totals = store(listed.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
     none = F.expr("cast(array() as array<bigint>)")
     with shuffles_freed(docs.sparkSession):
-        found, words = _frequent(listed, ["lang", "text"], min_count, scratch)
-        levels = [words.withColumns({"heads": none, "tails": none})]
-        relation = _next_relation(blocks.select("block", "codes"), found, True, scratch)
+        found = _frequent(listed, ["lang", "text"], min_count, scratch)
+        levels = [_once(found).withColumns({"heads": none, "tails": none})]
+        parts = _next_relation(blocks.select("block", "codes"), found, True, scratch)
         scratch.free(blocks, found)
         keys = ["left", "right"]
         for _ in range(2, longest):
-            found, pairs = _frequent(relation.mapInArrow(_pairs, PAIRS), keys, min_count, scratch)
-            levels.append(store(_spelt(pairs, levels[-1]), "phrase-level"))
-            before, relation = relation, _next_relation(relation, found, False, scratch)
-            scratch.free(before, found)
+            relation = reduce(DataFrame.unionByName, parts)
+            shares = [
+                _frequent(relation.mapInArrow(_pairs(i, ROUNDS), PAIRS), keys, min_count, scratch, i, ROUNDS) for i in range(ROUNDS)
+            ]
+            found = reduce(DataFrame.unionByName, shares)
+            levels.append(store(_spelt(_once(found), levels[-1]), "phrase-level"))
+            before, parts = parts, _next_relation(relation, found, False, scratch)
+            scratch.free(*before, *shares)
         # the longest phrases are only counted
-        last = relation.mapInArrow(_pairs, PAIRS).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        last = reduce(DataFrame.unionByName, parts).mapInArrow(_pairs(), PAIRS).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         levels.append(store(_spelt(last.withColumn("phrase", F.monotonically_increasing_id()), levels[-1]), "phrase-level"))
-        scratch.free(relation)
+        scratch.free(*parts)
     return levels, totals
 
 

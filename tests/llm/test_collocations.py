@@ -85,3 +85,34 @@ def test_tables_without_frequent_phrases(spark):
     rows = spark.createDataFrame([(1, "once only", "en", 1, 1)], SCHEMA)
     assert C.collocations(rows).collect() == []
     assert C.collocations(rows.limit(0)).collect() == []
+
+
+def test_long_rows_are_stored_a_few_at_a_time(spark):
+    """Writer and reader hold one row group of a table in memory, so it must not have all of its rows."""
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from earlyalert.session import Scratch
+
+    scratch = Scratch()
+    rows = spark.range(0, 40, 1, 1).selectExpr("id as block", "transform(sequence(1, 300000), i -> xxhash64(id, i)) as codes")
+    table = scratch.store(rows, "long-rows", long_rows=True)
+    (file,) = glob.glob(table.inputFiles()[0].removeprefix("file:"))
+    stored = pq.ParquetFile(file).metadata
+    assert max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= 10
+    assert table.count() == 40
+    scratch.free(table)
+
+
+def test_pairs_of_a_block_are_dealt_into_shares_without_loss():
+    import numpy as np
+    import pyarrow as pa
+
+    codes, phrases = np.array([0, 1, 2, 0, 1, -1, 2, 2], np.int32), np.array([10, 21, 35])
+    block = C._relation(4, codes, phrases)
+    rows = lambda *share: [tuple(r.values()) for b in C._pairs(*share)([block]) for r in pa.Table.from_batches([b]).to_pylist()]
+    assert sorted(rows(0, 2) + rows(1, 2)) == sorted(rows()) == [
+        (4, 1, 1, 21, 35), (4, 1, 2, 35, 10), (4, 1, 3, 35, 35), (4, 2, 0, 10, 21)
+    ]
+    assert rows(0, 2) and rows(1, 2)
