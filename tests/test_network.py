@@ -80,6 +80,17 @@ def test_any_number_of_tasks_equals_training_in_sequence(spark, tasks):
 
 
 
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_jobs_do_not_grow_with_the_batches(spark, tasks):
+    """Every job leaves its plan with the Spark driver, so an epoch must not have one for each batch."""
+    df = spark.range(120).selectExpr("id as k", "array(id / 120D, 1D) as features", "cast(id % 2 as int) as label")
+    group = f"network-in-{tasks}"
+    spark.sparkContext.setJobGroup(group, group)
+    fit_network(df, hidden=(3,), epochs=2, batch=4, key_col="k", tasks=tasks)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 30  # of 60 batches
+
+
 def test_training_is_spread_over_tasks_and_repeats(spark):
     rng = np.random.default_rng(12)
     rows = [(i, [float(v) for v in rng.normal(size=3)], i % 2) for i in range(90)]
