@@ -130,3 +130,10 @@ def test_importance_under_another_metric(spark):
 
     found = wf.permutation_importance(test, ["a", "b"], lambda df: df.withColumn("p", F.col("a")), 4, metric=right_answers).collect()
     assert [r.feature for r in found] == ["a", "b"] and found[0].importance == pytest.approx(0.5, abs=0.2) and found[1].importance == 0
+
+
+def test_training_rows_are_spread_over_tasks(spark):
+    """A few ten thousand rows of a large forest are work for more than one core."""
+    rows = spark.range(25_000).withColumnRenamed("id", "row_id")
+    for spread in (ML.stable_partitioning(rows), ML.sized_partitions(rows)):
+        assert spread.rdd.getNumPartitions() == 3 and spread.count() == 25_000
