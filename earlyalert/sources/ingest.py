@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlyalert.session import unsorted_writes
 from earlyalert.sources.tables import FAULTS, KEY_COLUMNS, NOT_A_NUMBER, OUT_OF_RANGE, read_table, read_text_table, table_path
 
 INGEST_TABLES = (
@@ -32,6 +33,12 @@ def key_is_missing(table: str) -> F.Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in KEY_COLUMNS[table]])
 
 
+def _write_by_status(rows: DataFrame, path: str) -> None:
+    """Replace the table at ``path``; 'kept' and 'quarantine' rows go to a folder each."""
+    with unsorted_writes(rows.sparkSession, folders=3):  # both folders stay below the limit
+        rows.write.mode("overwrite").partitionBy("status").parquet(path)
+
+
 def ingest_table(
     spark: SparkSession, source_dir: str, table: str, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
@@ -41,7 +48,7 @@ def ingest_table(
         "status", F.when(key_is_missing(table), F.lit("quarantine")).otherwise(F.lit("kept"))
     )
     if out_dir:
-        flagged.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/{table}")
+        _write_by_status(flagged, f"{out_dir}/{table}")
         flagged = spark.read.schema(flagged.schema).parquet(f"{out_dir}/{table}")
     return flagged.agg(
         F.lit(table).alias("table_name"),
@@ -72,7 +79,7 @@ def load_text_extracts(spark: SparkSession, paths: dict[str, str], out_dir: str)
     for table, path in paths.items():
         rows = read_text_table(spark, path, table)
         status = F.when(F.size(FAULTS) == 0, F.lit("kept")).otherwise(F.lit("quarantine"))
-        rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/{table}")
+        _write_by_status(rows.withColumn("status", status), f"{out_dir}/{table}")
         written = spark.read.schema(rows.schema.add("status", "string")).parquet(f"{out_dir}/{table}")
         outcome = F.coalesce(F.get(FAULTS, F.lit(0))["reason"], F.lit("kept"))
         found = written.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("n"))

@@ -9,6 +9,7 @@ import pytest
 
 from earlyalert.sources.ingest import ingest_table, load_text_extracts, loaded_rows, quarantined_values, raw_ingest
 from earlyalert.sources.tables import SCHEMAS, MissingColumnError, read_table
+from tests.executions import plans_of
 
 
 def test_reads_bind_by_name_and_ignore_extra_columns(spark):
@@ -26,6 +27,21 @@ def test_reads_bind_by_name_and_ignore_extra_columns(spark):
     assert (counts.rows_in, counts.rows_kept, counts.rows_rejected) == (2, 1, 1)
 
 
+def test_rows_are_not_sorted_to_be_written(spark):
+    """A sort by status would spill every large table."""
+    folder = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    rows = [(None if i % 3 == 0 else "AAA", "2013J", i) for i in range(30)]
+    spark.createDataFrame(rows, "code_module string, code_presentation string, module_presentation_length int").write.parquet(
+        os.path.join(folder, "courses.parquet")
+    )
+    counts = []
+    plans = plans_of(spark, lambda: counts.extend(ingest_table(spark, folder, "courses", f"{folder}/out").collect()))
+    assert (counts[0].rows_in, counts[0].rows_kept, counts[0].rows_rejected) == (30, 20, 10)
+    assert any("InsertIntoHadoopFsRelationCommand" in p for p in plans)
+    assert not any("Sort" in p for p in plans)
+    assert spark.read.parquet(f"{folder}/out/courses").where("status = 'quarantine'").count() == 10
+
+
 def test_missing_required_column_fails(spark):
     folder = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
     spark.createDataFrame([("AAA",)], "code_module string").write.parquet(
