@@ -14,6 +14,7 @@ from earlyalert.operators.mlp import (
     TrainState, adam_step, dropout_masks, fit_network, init_params, loss_and_grads,
 )
 from earlyalert.plans.workflows import permutation_importance
+from tests.executions import plans_of
 
 
 def test_gradients_match_finite_differences():
@@ -51,6 +52,17 @@ def test_network_learns_a_planted_signal(spark):
     assert acc > 0.85
 
 
+def test_epochs_do_not_carry_the_plan_of_the_rows(spark):
+    """The Spark driver keeps the plan of every query, so those of the epochs have to be short."""
+    df = spark.range(40).select(
+        F.col("id").alias("k"), F.array(F.sin("id").alias("planted")).alias("features"), (F.col("id") % 2).cast("int").alias("label")
+    )
+    plans = plans_of(spark, lambda: fit_network(df, hidden=(4,), epochs=3, key_col="k"))
+    epochs = [p for p in plans if "MapInPandas" in p]
+    assert len(epochs) == 3
+    assert not any("SIN(" in p.upper() for p in epochs)
+
+
 @pytest.mark.parametrize("tasks", [1, 3])
 def test_any_number_of_tasks_equals_training_in_sequence(spark, tasks):
     """Adam over whole batches, one after the other, gives the same weights and losses."""
