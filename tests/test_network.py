@@ -140,6 +140,18 @@ def test_importance_does_not_depend_on_how_many_variants_are_scored_at_once(spar
     assert scored == [60, 360, 60, 120, 120, 120]
 
 
+def test_profile_rows_do_not_carry_the_plan_that_builds_them(spark, monkeypatch):
+    from unittest.mock import MagicMock
+
+    from earlyalert.plans import workflows
+
+    built = spark.range(5).select("id", F.sin("id").alias("planted"))
+    monkeypatch.setattr(workflows.prep, "profile_split", lambda *_, **__: built)
+    rows = workflows._profile_rows(MagicMock(spec_set=workflows.CourseTables))
+    assert "SIN(" not in rows._jdf.queryExecution().analyzed().toString().upper()
+    assert rows.count() == 5
+
+
 def test_network_workflow_shares_the_logistic_test_rows(spark, sf001):
     from earlyalert import jobs
 
