@@ -137,3 +137,17 @@ def test_training_rows_are_spread_over_tasks(spark):
     rows = spark.range(25_000).withColumnRenamed("id", "row_id")
     for spread in (ML.stable_partitioning(rows), ML.sized_partitions(rows)):
         assert spread.rdd.getNumPartitions() == 3 and spread.count() == 25_000
+
+
+def test_forest_settings_for_large_tables_keep_the_trees(spark):
+    """Rows remember their node instead of walking every tree from its root at each level."""
+    rows = spark.range(300).selectExpr(
+        "id AS row_id", "double(id % 7) AS x0", "double(id % 11) AS x1", "int(id % 7 > 2 AND id % 11 > 3) AS label", "1.0D AS weight"
+    )
+    pipeline = ML.forest_pipeline(["x0", "x1"], 5, 4, 42)
+    forest = pipeline.getStages()[-1]
+    assert forest.getCacheNodeIds()
+    fast = pipeline.fit(ML.stable_partitioning(rows, partitions=2)).stages[-1].toDebugString
+    forest.setCacheNodeIds(False).setMaxMemoryInMB(256)
+    plain = pipeline.fit(ML.stable_partitioning(rows, partitions=2)).stages[-1].toDebugString
+    assert fast.split("\n")[1:] == plain.split("\n")[1:]
