@@ -151,3 +151,7 @@ def test_forest_settings_for_large_tables_keep_the_trees(spark):
     forest.setCacheNodeIds(False).setMaxMemoryInMB(256)
     plain = pipeline.fit(ML.stable_partitioning(rows, partitions=2)).stages[-1].toDebugString
     assert fast.split("\n")[1:] == plain.split("\n")[1:]
+
+
+def test_partitions_grow_more_slowly_than_many_training_rows():
+    assert [ML.training_partitions(n) for n in (0, 9_000, 35_000, 240_000, 3_000_000, 60_000_000)] == [1, 1, 4, 24, 24, 240]
