@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import defaultdict
 
 from earlyalert import jobs
@@ -46,3 +47,14 @@ def test_students_of_the_held_out_module_are_not_trained_on(spark, sf001):
         assert row.test_rows == sum(m == module for m, _, _ in table)
         assert row.test_fails == sum(label for m, _, label in table if m == module)
         assert row.train_rows == sum(m != module and s not in inside for m, s, _ in table)
+
+
+def test_forests_of_all_cutoffs_are_fitted_at_the_same_time(spark, sf001, monkeypatch):
+    together = threading.Barrier(4, timeout=120)  # breaks when the forests come one after another
+
+    def fit(*_):
+        together.wait()
+
+    monkeypatch.setattr(wf, "fit_forest", fit)
+    rows = wf.early_signal_auc_by_cutoff(CourseTables(spark, sf001)).collect()
+    assert [(r.cutoff_day, r.auc) for r in rows] == [(7, None), (14, None), (21, None), (28, None)]
