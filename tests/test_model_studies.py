@@ -58,3 +58,18 @@ def test_forests_of_all_cutoffs_are_fitted_at_the_same_time(spark, sf001, monkey
     monkeypatch.setattr(wf, "fit_forest", fit)
     rows = wf.early_signal_auc_by_cutoff(CourseTables(spark, sf001)).collect()
     assert [(r.cutoff_day, r.auc) for r in rows] == [(7, None), (14, None), (21, None), (28, None)]
+
+
+def test_comparison_shuffles_no_more_for_more_models(spark):
+    scored = spark.createDataFrame([(0, 0.1, 0), (0, 0.6, 1), (1, 0.6, 1), (1, 0.9, 1)], "label int, p double, prediction int")
+    ranked = spark.createDataFrame([(1, "x"), (2, "y")], "rank int, feature string")
+    good, plain = wf.WorkflowResult(scored, scored, {"importances": ranked}), wf.WorkflowResult(scored.drop("p"), scored)
+    shuffles = []
+    for names in ("a", "abcde"):
+        out = wf.compare_workflows(dict.fromkeys(names, good) | {"plain": plain}, dict.fromkeys(names, "importances"), {"none": "too few rows"})
+        shuffles.append(out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        got = {r.model: tuple(r)[1:] for r in out.collect()}
+        assert got == dict.fromkeys(names, (4, 0.75, 1.0, 0.875, "x", None)) | {
+            "plain": (4, 0.75, 1.0, None, None, None), "none": (None, None, None, None, None, "too few rows")
+        }
+    assert shuffles[0] == shuffles[1]
